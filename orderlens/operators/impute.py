@@ -1,0 +1,33 @@
+"""Fill an entity's missing value from the mean of its group."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderlens.operators.gaps import floor_mean
+
+
+def group_means(
+    df: DataFrame, group_cols: list[str], value_col: str, mean_col: str, count_col: str, with_value_col: str
+) -> DataFrame:
+    """Per group: entity count, count with a value, and the floor of the plain mean of values."""
+    return df.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias(count_col),
+        F.count(value_col).alias(with_value_col),
+        floor_mean(F.col(value_col)).alias(mean_col),
+    )
+
+
+def fill_from_group_mean(
+    df: DataFrame, group_cols: list[str], value_col: str, mean_col: str, filled_col: str
+) -> DataFrame:
+    """Add the group mean of ``value_col`` and ``filled_col`` = own value, else the group mean.
+
+    Rows whose group key has a NULL form no group, as in a plain equi-join; they keep a NULL
+    mean. The means table has one row per group and is joined back, not windowed, so the
+    plan broadcasts it when it is small.
+    """
+    means = df.groupBy(*group_cols).agg(floor_mean(F.col(value_col)).alias(mean_col))
+    joined = df.join(means, group_cols, "left")
+    return joined.withColumn(filled_col, F.coalesce(F.col(value_col), F.col(mean_col)))
