@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.gaps import event_gaps, floor_mean, span_stats
 from orderlens.plans.normalize import Normalized
+from orderlens.plans.reference_sql import AS_OF_US, with_tables
 
 
 def member_bills(t: Normalized) -> DataFrame:
@@ -119,3 +120,47 @@ def brand_interval_means(activity: DataFrame) -> DataFrame:
         F.count("own_interval_us").alias("items_with_interval"),
         floor_mean(F.col("own_interval_us")).alias("brand_interval_us"),
     )
+
+
+# Reference SQL (DuckDB). Gaps use a window with lag, an independent route to the means.
+USER_BILL_GAPS_SQL = with_tables(["gaps"], "SELECT user_id, sales_id, trx_utc, gap_us FROM gaps")
+USER_CADENCE_SQL = with_tables(
+    ["cadence"],
+    "SELECT user_id, user_tier_level, user_gender, tenure_us, n_bills, own_interval_us,"
+    " cohort_interval_us, avg_interval_us FROM cadence",
+)
+COHORT_CADENCE_MEANS_SQL = with_tables(
+    ["cadence"],
+    """SELECT user_tier_level, user_gender, count(*) AS members, count(own_interval_us) AS members_with_interval,
+       CAST(sum(own_interval_us) // count(own_interval_us) AS BIGINT) AS cohort_interval_us
+FROM cadence GROUP BY 1, 2""",
+)
+_ITEM_GAPS = """,
+ib AS (SELECT DISTINCT l.menu_id, l.sales_id, s.trx_utc FROM acc l JOIN sales s USING (sales_id)
+       WHERE l.menu_id IN (SELECT menu_id FROM items)),
+ig AS (SELECT menu_id, sales_id, trx_utc,
+              epoch_us(trx_utc) - epoch_us(lag(trx_utc) OVER (PARTITION BY menu_id ORDER BY trx_utc, sales_id)) AS gap_us
+       FROM ib)"""
+ITEM_SALE_GAPS_SQL = with_tables(["items", "sales"], _ITEM_GAPS + "\nSELECT menu_id, sales_id, trx_utc, gap_us FROM ig")
+_ITEM_ACTIVITY = _ITEM_GAPS + f""",
+own AS (SELECT i.menu_id, i.brand, count(*) AS n_bills, {AS_OF_US} - epoch_us(max(g.trx_utc)) AS last_sold_us,
+               CAST(sum(g.gap_us) // count(g.gap_us) AS BIGINT) AS own_interval_us
+        FROM items i JOIN ig g USING (menu_id) WHERE i.brand IS NOT NULL GROUP BY 1, 2),
+br AS (SELECT brand, CAST(sum(own_interval_us) // count(own_interval_us) AS BIGINT) AS brand_interval_us
+       FROM own GROUP BY 1)"""
+ITEM_ACTIVITY_SQL = with_tables(
+    ["items", "sales"],
+    _ITEM_ACTIVITY
+    + """
+SELECT o.menu_id, o.brand, o.n_bills, o.last_sold_us, o.own_interval_us, br.brand_interval_us,
+       coalesce(o.own_interval_us, br.brand_interval_us) AS avg_sales_interval_us
+FROM own o LEFT JOIN br USING (brand)""",
+)
+BRAND_INTERVAL_MEANS_SQL = with_tables(
+    ["items", "sales"],
+    _ITEM_ACTIVITY
+    + """
+SELECT brand, count(*) AS items, count(own_interval_us) AS items_with_interval,
+       CAST(sum(own_interval_us) // count(own_interval_us) AS BIGINT) AS brand_interval_us
+FROM own GROUP BY 1""",
+)

@@ -34,3 +34,15 @@ def ingest(raw: DataFrame, accepted_path: str, rejected_path: str) -> None:
     """
     accepted_lines(raw).write.mode("overwrite").parquet(accepted_path)
     rejected_lines(raw).write.mode("overwrite").parquet(rejected_path)
+
+
+# Reference SQL (DuckDB) for the lines set aside.
+REJECTED_LINES_SQL = """
+SELECT row_order,
+       concat_ws(',', CASE WHEN user_id IS NULL THEN 'user_id' END,
+                      CASE WHEN menu_id IS NULL THEN 'menu_id' END,
+                      CASE WHEN sales_id IS NULL THEN 'sales_id' END) AS reason,
+       user_id, menu_id, sales_id, ingested_at
+FROM order_lines
+WHERE user_id IS NULL OR menu_id IS NULL OR sales_id IS NULL
+"""

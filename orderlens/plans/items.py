@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.operators.graph import min_label_components
 from orderlens.operators.ranking import top_n_per_group
 from orderlens.plans.normalize import Normalized
+from orderlens.plans.reference_sql import with_tables
 
 
 def _catalogue_pairs(t: Normalized, group_col: str) -> DataFrame:
@@ -183,3 +184,47 @@ def group_similar_items(items: DataFrame, distances: DataFrame, min_size: int =
             F.coalesce(F.col("family_size"), F.lit(1)).cast("int").alias("family_size"),
         )
     )
+
+
+# Reference SQL (DuckDB).
+_HELD = """, held AS (SELECT DISTINCT sales_id, menu_id FROM acc WHERE menu_id IN (SELECT menu_id FROM items)),
+per AS (SELECT menu_id, count(*) AS bills FROM held GROUP BY 1),
+co AS (SELECT a.menu_id AS item_a, b.menu_id AS item_b, count(*) AS n_bills
+       FROM held a JOIN held b ON a.sales_id = b.sales_id AND a.menu_id < b.menu_id GROUP BY 1, 2)"""
+ITEM_COOCCURRENCE_SQL = with_tables(
+    ["items"],
+    _HELD
+    + """
+SELECT co.item_a, co.item_b, co.n_bills, pa.bills AS bills_a, pb.bills AS bills_b
+FROM co JOIN per pa ON pa.menu_id = co.item_a JOIN per pb ON pb.menu_id = co.item_b""",
+)
+FREQUENTLY_BOUGHT_TOGETHER_SQL = with_tables(
+    ["items"],
+    _HELD
+    + """, both_ways AS (SELECT item_a AS menu_id, item_b AS partner_id, n_bills FROM co
+                   UNION ALL SELECT item_b, item_a, n_bills FROM co),
+r AS (SELECT w.*, CAST(row_number() OVER (PARTITION BY w.menu_id ORDER BY w.n_bills DESC, w.partner_id) AS INTEGER) AS rank,
+             w.n_bills / p.bills AS confidence
+      FROM both_ways w JOIN per p USING (menu_id))
+SELECT menu_id, partner_id, rank, n_bills, confidence FROM r WHERE rank <= 5""",
+)
+ITEM_SIMILARITY_BY_BUYERS_SQL = with_tables(
+    ["items"],
+    """, held AS (SELECT DISTINCT user_id, menu_id FROM acc WHERE menu_id IN (SELECT menu_id FROM items)),
+per AS (SELECT menu_id, count(*) AS buyers FROM held GROUP BY 1),
+sh AS (SELECT a.menu_id, b.menu_id AS other_id, count(*) AS shared_buyers
+       FROM held a JOIN held b ON a.user_id = b.user_id AND a.menu_id <> b.menu_id GROUP BY 1, 2),
+r AS (SELECT sh.*, shared_buyers / sqrt(pa.buyers * pb.buyers) AS similarity
+      FROM sh JOIN per pa ON pa.menu_id = sh.menu_id JOIN per pb ON pb.menu_id = sh.other_id),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY menu_id ORDER BY similarity DESC, other_id) AS INTEGER) AS rank
+      FROM r WHERE similarity > 0)
+SELECT menu_id, other_id, rank, shared_buyers, similarity FROM k WHERE rank <= 10""",
+)
+REPEAT_PURCHASE_RATE_SQL = with_tables(
+    ["items"],
+    """, b AS (SELECT menu_id, user_id, count(DISTINCT sales_id) AS n FROM acc
+           WHERE menu_id IN (SELECT menu_id FROM items) GROUP BY 1, 2)
+SELECT menu_id, count(*) AS buyers, count(*) FILTER (WHERE n >= 2) AS repeat_buyers,
+       count(*) FILTER (WHERE n >= 2) / count(*) AS repeat_rate
+FROM b GROUP BY 1""",
+)

@@ -21,6 +21,7 @@ from orderlens.functions.time import (
 )
 from orderlens.operators.dedup import first_per_key
 from orderlens.plans.ingest import accepted_lines
+from orderlens.plans.reference_sql import with_tables
 from orderlens.sources.rules import excluded_labels
 
 USER_COLUMNS = ["user_created_at", "user_tier_level", "user_gender"]
@@ -130,3 +131,12 @@ def normalize(
         lines=normalize_lines(lines),
         as_of_us=as_of_us,
     )
+
+
+# Reference SQL (DuckDB) for the normalized tables.
+NORMALIZE_USERS_SQL = with_tables(["users"], "SELECT * FROM users")
+NORMALIZE_ITEMS_SQL = with_tables(["items"], "SELECT * FROM items")
+NORMALIZE_SALES_SQL = with_tables(["sales"], "SELECT * FROM sales")
+NORMALIZE_LINES_SQL = with_tables(
+    ["acc"], "SELECT row_order, sales_id, user_id, menu_id, menu_type, quantity FROM acc"
+)

@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 from orderlens.functions.time import midnight_after, parse_instant
 from orderlens.operators.dedup import first_per_key
 from orderlens.plans.normalize import Normalized
+from orderlens.plans.reference_sql import INSTANT_SQL as _INSTANT_SQL
+from orderlens.plans.reference_sql import with_tables
 from orderlens.sources.order_lines import CONTENT_COLUMNS
 
 _WEEK_US = 604_800_000_000
@@ -212,3 +214,75 @@ def late_lines_report(lines: DataFrame, max_lag_us: int = _WEEK_US) -> DataFrame
         )
         .filter(F.col("lag_us") > max_lag_us)
     )
+
+
+# Reference SQL (DuckDB).
+_CONTENT = ", ".join(CONTENT_COLUMNS)
+DUPLICATE_RATE_SQL = f"""
+SELECT count(*) AS n_rows, count(*) - count(DISTINCT ({_CONTENT})) AS n_repeats,
+       CASE WHEN count(*) > 0 THEN 100.0 * (count(*) - count(DISTINCT ({_CONTENT}))) / count(*) END AS duplicate_pct
+FROM order_lines
+"""
+DUPLICATE_LINE_GROUPS_SQL = f"""
+SELECT min(row_order) AS first_row_order, count(*) AS copies, list_sort(list(row_order)) AS row_orders,
+       epoch_us(max(ingested_at)) - epoch_us(min(ingested_at)) AS ingested_at_spread_us
+FROM order_lines GROUP BY {_CONTENT} HAVING count(*) >= 2
+"""
+VALUE_FREQUENCIES_SQL = """
+SELECT column_name, value, count(*) AS count
+FROM (UNPIVOT (SELECT user_id, user_created_at, user_tier_level, user_gender, concept, brand, menu_category,
+                      menu_category_detail, menu_name, trx_date, trx_date_detail, outlet, district, city, menu_type
+               FROM order_lines)
+      ON COLUMNS(*) INTO NAME column_name VALUE value)
+GROUP BY 1, 2
+"""
+DATA_QUALITY_REPORT_SQL = """
+SELECT 'missing_id' AS check_name, count(*) FILTER (WHERE user_id IS NULL OR menu_id IS NULL OR sales_id IS NULL) AS n_rows FROM order_lines
+UNION ALL SELECT 'null_quantity', count(*) FILTER (WHERE quantity IS NULL) FROM order_lines
+UNION ALL SELECT 'non_positive_quantity', count(*) FILTER (WHERE quantity <= 0) FROM order_lines
+UNION ALL SELECT 'unknown_tier', count(*) FILTER (WHERE user_tier_level IS NOT NULL
+    AND user_tier_level NOT IN (SELECT tier_level FROM tier_levels)) FROM order_lines
+UNION ALL SELECT 'null_tier', count(*) FILTER (WHERE user_tier_level IS NULL) FROM order_lines
+UNION ALL SELECT 'null_gender', count(*) FILTER (WHERE user_gender IS NULL) FROM order_lines
+UNION ALL SELECT 'no_offset', count(*) FILTER (WHERE NOT regexp_matches(trx_date_detail, '([+-][0-9][0-9]:[0-9][0-9]|Z)$')) FROM order_lines
+UNION ALL SELECT 'no_mall', count(*) FILTER (WHERE strpos(outlet, ', ') = 0) FROM order_lines
+UNION ALL SELECT 'unmapped_detail', count(*) FILTER (WHERE menu_category_detail IS NOT NULL
+    AND menu_category_detail NOT IN (SELECT raw_label FROM detail_map)
+    AND menu_category_detail NOT IN (SELECT label FROM exclusions)) FROM order_lines
+UNION ALL SELECT 'repeat', (SELECT count(*) - count(DISTINCT (""" + _CONTENT + """)) FROM order_lines)
+"""
+DETAIL_EXAMPLES_SQL = with_tables(
+    ["acc"],
+    """SELECT f.menu_category_detail, f.menu_id, f.menu_category, f.menu_name, n.n_items
+FROM (SELECT *, row_number() OVER (PARTITION BY menu_category_detail ORDER BY row_order) AS rn FROM acc) f
+JOIN (SELECT menu_category_detail, count(DISTINCT menu_id) AS n_items FROM acc GROUP BY 1) n
+  ON f.menu_category_detail IS NOT DISTINCT FROM n.menu_category_detail
+WHERE f.rn = 1""",
+)
+LATE_LINES_REPORT_SQL = with_tables(
+    ["acc"],
+    """, t AS (SELECT row_order, sales_id, menu_id, """
+    + _INSTANT_SQL
+    + """ AS trx_utc, ingested_at FROM acc)
+SELECT row_order, sales_id, menu_id, trx_utc, ingested_at, epoch_us(ingested_at) - epoch_us(trx_utc) AS lag_us
+FROM t WHERE epoch_us(ingested_at) - epoch_us(trx_utc) > 604800000000""",
+)
+ITEM_RENAME_HISTORY_SQL = with_tables(
+    ["acc"],
+    """, t AS (SELECT *, """
+    + _INSTANT_SQL
+    + """ AS utc FROM acc),
+g AS (SELECT menu_id, menu_name, count(*) AS n_lines, min(row_order) AS first_row_order,
+             min(utc) AS first_utc, max(utc) AS last_utc FROM t GROUP BY 1, 2)
+SELECT * FROM g WHERE menu_id IN (SELECT menu_id FROM g GROUP BY 1 HAVING count(*) >= 2)""",
+)
+TIER_CHANGE_HISTORY_SQL = with_tables(
+    ["acc"],
+    """, t AS (SELECT a.user_id, a.user_tier_level, tl.tier_rank, """
+    + _INSTANT_SQL.replace("trx_date_detail", "a.trx_date_detail")
+    + """ AS utc
+           FROM acc a JOIN tier_levels tl ON a.user_tier_level = tl.tier_level),
+g AS (SELECT user_id, user_tier_level, tier_rank, min(utc) AS first_utc, max(utc) AS last_utc, count(*) AS n_lines
+      FROM t GROUP BY 1, 2, 3)
+SELECT * FROM g WHERE user_id IN (SELECT user_id FROM g GROUP BY 1 HAVING count(*) >= 2)""",
+)

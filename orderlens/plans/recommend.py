@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.metrics import huber, is_positive_score
 from orderlens.operators.ranking import top_n_per_group
+from orderlens.plans.reference_sql import with_tables
 
 NO_DATA_MESSAGE = "Insufficient data to make prediction."
 MAX_REQUEST_N = 100
@@ -118,3 +119,43 @@ def score_huber_loss(scores: DataFrame, ratings: DataFrame) -> DataFrame:
         F.count("_score").alias("n_scored"),
         F.avg(F.when(F.col("_score").isNotNull(), huber(err))).alias("mean_huber"),
     )
+
+
+# Reference SQL (DuckDB).
+_RANKED = """, pos AS (SELECT user_id, menu_id, rating FROM saved_scores
+            WHERE rating IS NOT NULL AND NOT isnan(rating) AND rating > 0),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY rating DESC, menu_id) AS INTEGER) AS rank FROM pos)"""
+RECOMMEND_TOP_N_SQL = with_tables(
+    ["items"],
+    _RANKED
+    + """
+SELECT r.user_id, r.rank, r.menu_id, r.rating, i.menu_name, i.brand, i.menu_category, i.menu_category_detail
+FROM ranked r JOIN items i USING (menu_id) WHERE r.rank <= 10""",
+)
+RECOMMEND_FILTERED_SQL = with_tables(
+    ["items"],
+    """, pos AS (SELECT s.user_id, s.menu_id, s.rating, i.menu_name, i.brand, i.menu_category_detail
+            FROM saved_scores s JOIN items i USING (menu_id)
+            WHERE s.rating IS NOT NULL AND NOT isnan(s.rating) AND s.rating > 0 AND i.menu_category = 'FOOD'),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY rating DESC, menu_id) AS INTEGER) AS rank FROM pos)
+SELECT user_id, rank, menu_id, rating, menu_name, brand, menu_category_detail FROM ranked WHERE rank <= 10""",
+)
+RECOMMEND_EXCLUDING_DISLIKED_SQL = with_tables(
+    ["items", "ratings"],
+    """, pos AS (SELECT s.user_id, s.menu_id, s.rating FROM saved_scores s
+            WHERE s.rating IS NOT NULL AND NOT isnan(s.rating) AND s.rating > 0
+              AND NOT EXISTS (SELECT 1 FROM ratings d WHERE d.user_id = s.user_id AND d.menu_id = s.menu_id AND d.rating < 0)),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY rating DESC, menu_id) AS INTEGER) AS rank FROM pos)
+SELECT r.user_id, r.rank, r.menu_id, r.rating, i.menu_name, i.brand
+FROM ranked r JOIN items i USING (menu_id) WHERE r.rank <= 10""",
+)
+SCORE_HUBER_LOSS_SQL = with_tables(
+    ["ratings"],
+    """, j AS (SELECT r.rating, s.rating AS score FROM ratings r
+          LEFT JOIN (SELECT * FROM saved_scores WHERE rating IS NOT NULL AND NOT isnan(rating)) s USING (user_id, menu_id)
+          WHERE r.rating IS NOT NULL)
+SELECT count(*) AS n_ratings, count(score) AS n_scored,
+       avg(CASE WHEN abs(score - rating) <= 1 THEN 0.5 * (score - rating) * (score - rating)
+                ELSE abs(score - rating) - 0.5 END) AS mean_huber
+FROM j""",
+)

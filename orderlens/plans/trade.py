@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.ranking import share_of_group
 from orderlens.plans.normalize import Normalized
+from orderlens.plans.reference_sql import with_tables
 
 
 def _lines_with_bill(t: Normalized, bill_cols: list[str]) -> DataFrame:
@@ -152,3 +153,43 @@ def approx_top_items_by_city(t: Normalized, min_share: float = 0.01) -> DataFram
     )
     shares = counts.withColumn("_share", share_of_group("approx_lines", ["city"]))
     return shares.filter(F.col("_share") >= min_share).select("city", "menu_id", "approx_lines")
+
+
+# Reference SQL (DuckDB).
+OUTLET_DAILY_TRADE_SQL = with_tables(
+    ["acc", "sales"],
+    """SELECT s.outlet, s.mall, s.trx_date, count(DISTINCT l.sales_id) AS n_bills, count(*) AS n_lines,
+       CAST(sum(l.quantity) AS BIGINT) AS units, count(DISTINCT l.user_id) AS n_members
+FROM acc l JOIN sales s USING (sales_id) GROUP BY 1, 2, 3""",
+)
+HOURLY_TRADE_PATTERN_SQL = with_tables(
+    ["sales"],
+    """SELECT city, trx_dayofweek, trx_hour, count(*) AS n_bills,
+       count(*) / sum(count(*)) OVER (PARTITION BY city) AS share
+FROM sales GROUP BY 1, 2, 3""",
+)
+BRAND_MONTHLY_SHARE_SQL = with_tables(
+    ["acc", "items", "sales"],
+    """SELECT s.trx_year, s.trx_month, i.brand, count(*) AS n_lines,
+       count(*) / sum(count(*)) OVER (PARTITION BY s.trx_year, s.trx_month) AS share
+FROM acc l JOIN items i USING (menu_id) JOIN sales s USING (sales_id) GROUP BY 1, 2, 3""",
+)
+MEMBER_MONTHLY_COHORTS_SQL = with_tables(
+    ["acc", "sales"],
+    """, m AS (SELECT DISTINCT l.user_id, date_trunc('month', s.trx_date) AS month
+           FROM acc l JOIN sales s USING (sales_id) WHERE s.trx_date IS NOT NULL),
+c AS (SELECT user_id, min(month) AS cohort_month FROM m GROUP BY 1),
+sz AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1),
+a AS (SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, m.month) AS INTEGER) AS months_since,
+             count(*) AS active_members
+      FROM m JOIN c USING (user_id) GROUP BY 1, 2)
+SELECT CAST(a.cohort_month AS DATE) AS cohort_month, a.months_since, a.active_members, sz.cohort_size
+FROM a JOIN sz USING (cohort_month)""",
+)
+BASKET_SIZE_BY_SEGMENT_SQL = with_tables(
+    ["acc", "cadence"],
+    """SELECT c.user_tier_level, c.user_gender, count(DISTINCT l.sales_id) AS n_bills,
+       count(*) / count(DISTINCT l.sales_id) AS mean_lines,
+       sum(l.quantity) / count(DISTINCT l.sales_id) AS mean_units
+FROM acc l JOIN cadence c USING (user_id) GROUP BY 1, 2""",
+)
