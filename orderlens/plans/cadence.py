@@ -13,7 +13,7 @@ from orderlens.plans.reference_sql import AS_OF_US, with_tables
 def member_bills(t: Normalized) -> DataFrame:
     """Distinct (member, bill) with the bill's UTC instant; repeated lines add no bill."""
     pairs = t.lines.select("user_id", "sales_id").distinct()
-    return pairs.join(t.sales.select("sales_id", "trx_utc"), "sales_id")
+    return pairs.join(t.bill_times, "sales_id")
 
 
 def item_bills(t: Normalized) -> DataFrame:
@@ -21,7 +21,7 @@ def item_bills(t: Normalized) -> DataFrame:
     pairs = t.lines.join(t.items.select("menu_id"), "menu_id", "left_semi").select(
         "menu_id", "sales_id"
     ).distinct()
-    return pairs.join(t.sales.select("sales_id", "trx_utc"), "sales_id")
+    return pairs.join(t.bill_times, "sales_id")
 
 
 def user_bill_gaps(t: Normalized) -> DataFrame:
@@ -48,8 +48,12 @@ def user_cadence(t: Normalized) -> DataFrame:
     stats = span_stats(member_bills(t), "user_id", "trx_utc").select(
         "user_id", F.col("n_events").alias("n_bills"), "own_interval_us"
     )
-    own = members.select("user_id", "user_tier_level", "user_gender", "tenure_us").join(
-        stats, "user_id", "left"
+    # One row per member, read by both the member rows and the cohort means: cached so the
+    # bills are scanned and shuffled once (lost blocks are recomputed from lineage).
+    own = (
+        members.select("user_id", "user_tier_level", "user_gender", "tenure_us")
+        .join(stats, "user_id", "left")
+        .cache()
     )
     cohorts = own.groupBy("user_tier_level", "user_gender").agg(
         floor_mean(F.col("own_interval_us")).alias("cohort_interval_us")
@@ -85,6 +89,7 @@ def item_activity(t: Normalized) -> DataFrame:
     Items sold on one bill take the floor of the plain mean of their brand's own means.
     """
     stats = span_stats(item_bills(t), "menu_id", "trx_utc")
+    # One row per item, read by both the item rows and the brand means: cached once.
     own = (
         t.items.filter(F.col("brand").isNotNull())
         .select("menu_id", "brand")
@@ -96,6 +101,7 @@ def item_activity(t: Normalized) -> DataFrame:
             (F.lit(t.as_of_us) - F.unix_micros("last_ts")).alias("last_sold_us"),
             "own_interval_us",
         )
+        .cache()
     )
     brands = own.groupBy("brand").agg(floor_mean(F.col("own_interval_us")).alias("brand_interval_us"))
     return (

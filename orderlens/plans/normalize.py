@@ -99,6 +99,16 @@ def normalize_sales(lines: DataFrame) -> DataFrame:
     )
 
 
+def bill_instants(lines: DataFrame) -> DataFrame:
+    """``sales_id`` and ``trx_utc`` only, as in ``normalize_sales``.
+
+    Plans that need just the instant use this narrow table: the first-line struct then
+    carries one text column through the shuffle instead of every bill attribute.
+    """
+    first = first_per_key(lines, ["sales_id"], "row_order", ["trx_date_detail"])
+    return first.select("sales_id", parse_instant(F.col("trx_date_detail")).alias("trx_utc"))
+
+
 def normalize_lines(lines: DataFrame) -> DataFrame:
     """The line bridge between bills, members and items; repeats and excluded items stay."""
     return lines.select(*LINE_COLUMNS)
@@ -113,6 +123,7 @@ class Normalized:
     sales: DataFrame
     lines: DataFrame
     as_of_us: int
+    bill_times: DataFrame | None = None
 
 
 def normalize(
@@ -130,6 +141,7 @@ def normalize(
         sales=normalize_sales(lines),
         lines=normalize_lines(lines),
         as_of_us=as_of_us,
+        bill_times=bill_instants(lines),
     )
 
 

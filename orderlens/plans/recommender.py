@@ -89,7 +89,8 @@ def trained_model(
     if found and found.get("signature") == signature and found.get("state") == "complete":
         return TwoTowerModel.load(spark, found["model"]), found
     run = os.path.join(store, "runs", hashlib.sha256(json.dumps(signature, sort_keys=True).encode()).hexdigest()[:16])
-    model = estimator.fit(data.examples.filter(F.col("split") == "train"))
+    examples = data.examples.checkpoint(eager=True)
+    model = estimator.fit(examples.filter(F.col("split") == "train"))
     model.save(spark, os.path.join(run, "model"))
     model.embed(data.user_features.select("user_id", _user_vec().alias("user_vec")), "user_id", "user_vec", "u").write.mode(
         "overwrite"
@@ -97,7 +98,7 @@ def trained_model(
     model.embed(data.item_features.select("menu_id", F.col("features").alias("item_vec")), "menu_id", "item_vec", "i").write.mode(
         "overwrite"
     ).parquet(os.path.join(run, "item_embeddings"))
-    report = loss_report(model, data.examples)
+    report = loss_report(model, examples)
     report.write.mode("overwrite").parquet(os.path.join(run, "loss_report"))
     losses = {r["split"]: [r["n_rows"], r["model_loss"], r["constant_loss"]] for r in spark.read.parquet(os.path.join(run, "loss_report")).collect()}
     log.info("held-out loss: %s", losses.get("test"))
