@@ -395,3 +395,9 @@ def build_predictions(spark: SparkSession, folder: str) -> DataFrame:
         spark, t, _fingerprint(src), store_for(spark, "recommender", folder)
     )
     return preds
+
+
+def recommend_from_model(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """Each member's ``n`` best items by the model's own stored positive predictions."""
+    _, t = load(spark, folder)
+    return recommend.recommend_top_n(build_predictions(spark, folder), t.items, n)
