@@ -37,7 +37,11 @@ def load(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> tuple[
     """Read one input folder and build its normalized tables lazily."""
     src = InputFolder(spark, folder)
     t = normalize.normalize(
-        src.order_lines, src.tier_levels, src.detail_map, src.exclusions, as_of_micros(as_of)
+        src.order_lines,
+        lambda: src.tier_levels,
+        lambda: src.detail_map,
+        lambda: src.exclusions,
+        as_of_micros(as_of),
     )
     return src, t
 

@@ -6,7 +6,7 @@ Each dimension keeps the attributes of its first line in export order (smallest
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -114,35 +114,46 @@ def normalize_lines(lines: DataFrame) -> DataFrame:
     return lines.select(*LINE_COLUMNS)
 
 
-@dataclass
 class Normalized:
-    """The four normalized tables of one input, each a lazy DataFrame."""
-
-    users: DataFrame
-    items: DataFrame
-    sales: DataFrame
-    lines: DataFrame
-    as_of_us: int
-    bill_times: DataFrame | None = None
-
-
-def normalize(
-    raw: DataFrame,
-    tier_levels: DataFrame,
-    detail_map: DataFrame,
-    exclusions: DataFrame,
-    as_of_us: int,
-) -> Normalized:
+    """The normalized tables of one input, each built on first use as a lazy DataFrame.
+
+    Rule tables may be given as DataFrames or as functions returning them, so a plan that
+    needs only bills never reads the tier or label rules.
+    """
+
+    def __init__(self, accepted: DataFrame, tier_levels, detail_map, exclusions, as_of_us: int):
+        self.accepted = accepted
+        self._rules = {"tier_levels": tier_levels, "detail_map": detail_map, "exclusions": exclusions}
+        self.as_of_us = as_of_us
+
+    def _rule(self, name: str) -> DataFrame:
+        r = self._rules[name]
+        return r() if callable(r) else r
+
+    @cached_property
+    def users(self) -> DataFrame:
+        return normalize_users(self.accepted, self._rule("tier_levels"), self.as_of_us)
+
+    @cached_property
+    def items(self) -> DataFrame:
+        return normalize_items(self.accepted, self._rule("detail_map"), self._rule("exclusions"))
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        return normalize_sales(self.accepted)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return normalize_lines(self.accepted)
+
+    @cached_property
+    def bill_times(self) -> DataFrame:
+        return bill_instants(self.accepted)
+
+
+def normalize(raw: DataFrame, tier_levels, detail_map, exclusions, as_of_us: int) -> Normalized:
     """Normalize raw order lines; lines missing an id are left out of every table."""
-    lines = accepted_lines(raw)
-    return Normalized(
-        users=normalize_users(lines, tier_levels, as_of_us),
-        items=normalize_items(lines, detail_map, exclusions),
-        sales=normalize_sales(lines),
-        lines=normalize_lines(lines),
-        as_of_us=as_of_us,
-        bill_times=bill_instants(lines),
-    )
+    return Normalized(accepted_lines(raw), tier_levels, detail_map, exclusions, as_of_us)
 
 
 # Reference SQL (DuckDB) for the normalized tables.
