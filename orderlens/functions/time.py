@@ -71,3 +71,15 @@ def midnight_after(day: Column) -> Column:
 def weekday_monday_zero(day: Column) -> Column:
     """Day of week with Monday as 0 and Sunday as 6."""
     return F.weekday(day)
+
+
+def hour_start(ts: Column) -> Column:
+    """Start of the UTC hour holding an instant, whatever the session time zone."""
+    hour_us = 3_600_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(hour_us)).cast("long") * F.lit(hour_us))
+
+
+def parse_day(text: Column) -> Column:
+    """A ``YYYY-MM-DD`` day; text of another shape gives NULL rather than an error."""
+    t = F.trim(text)
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))

@@ -7,6 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.sources.storage import ensure_checkpoint_dir
+
 
 def _nearest(features: Column, centers: list[list[float]]) -> Column:
     """Index of the nearest center by squared Euclidean distance; the lowest index wins ties."""
@@ -28,6 +30,7 @@ def kmeans_fixed_point(
     cluster. An emptied cluster restarts at the point farthest from its center. Only the
     ``k`` centers travel to the driver each round.
     """
+    ensure_checkpoint_dir(points.sparkSession)
     pts = points.select("id", "features").checkpoint(eager=True)
     n_distinct = pts.select("features").distinct().limit(k).count()
     k_eff = min(k, max(n_distinct, 1))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.sources.storage import ensure_checkpoint_dir
+
 
 def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Label every node with the smallest initial label in its connected component.
@@ -15,6 +17,7 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     session's reliable checkpoint folder, which cuts the growing lineage and lets a lost
     executor cost one round rather than the whole loop.
     """
+    ensure_checkpoint_dir(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).distinct()

@@ -16,6 +16,7 @@ from orderlens.functions.time import (
     age_micros,
     hour_as_written,
     parse_instant,
+    parse_day,
     parse_naive_as_utc,
     weekday_monday_zero,
 )
@@ -82,7 +83,7 @@ def normalize_items(lines: DataFrame, detail_map: DataFrame, exclusions: DataFra
 def normalize_sales(lines: DataFrame) -> DataFrame:
     """One row per bill from its first line: UTC instant, local calendar parts and place."""
     first = first_per_key(lines, ["sales_id"], "row_order", SALE_COLUMNS)
-    day = F.to_date(F.col("trx_date"), "yyyy-MM-dd")
+    day = parse_day(F.col("trx_date"))
     return first.select(
         "sales_id",
         day.alias("trx_date"),

@@ -20,7 +20,7 @@ from orderlens.model.estimator import TwoTowerModel, TwoTowerRegressor
 from orderlens.operators.blocked import blocked_scores
 from orderlens.plans import cadence, encoding, ratings
 from orderlens.plans.normalize import Normalized
-from orderlens.sources.storage import read_manifest, write_manifest
+from orderlens.sources.storage import ensure_checkpoint_dir, read_manifest, write_manifest
 
 log = logging.getLogger(__name__)
 
@@ -89,6 +89,7 @@ def trained_model(
     if found and found.get("signature") == signature and found.get("state") == "complete":
         return TwoTowerModel.load(spark, found["model"]), found
     run = os.path.join(store, "runs", hashlib.sha256(json.dumps(signature, sort_keys=True).encode()).hexdigest()[:16])
+    ensure_checkpoint_dir(spark)
     examples = data.examples.checkpoint(eager=True)
     model = estimator.fit(examples.filter(F.col("split") == "train"))
     model.save(spark, os.path.join(run, "model"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,17 +18,27 @@ def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, which every executor can reach.
 
     Set by the cluster as ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``).
+    A local session that names none gets a new temporary folder; a cluster session must
+    name one, because a machine-local folder is not shared between executors.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise NoSharedFolderError(
-            "set spark.checkpoint.dir to a shared folder; jobs keep their tables there"
-        )
+        if not sc.master.startswith("local"):
+            raise NoSharedFolderError(
+                "set spark.checkpoint.dir to a shared folder; jobs keep their tables there"
+            )
+        root = tempfile.mkdtemp(prefix="orderlens-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure reliable checkpoints have a folder (see ``shared_root``)."""
+    shared_root(spark)
+
+
 def job_folder(spark: SparkSession, *parts: str) -> str:
     """A folder for one job's tables under the shared root; stable across runs of the job."""
     return os.path.join(shared_root(spark), "orderlens", *parts)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import piece
+from orderlens.functions.time import hour_start
 from orderlens.plans.ingest import accepted_lines, rejected_lines
 from orderlens.streaming.changelog import current_state, publish_updates
 from orderlens.streaming.sources import with_line_instant
@@ -77,7 +78,7 @@ def outlet_hourly_stream(spark: SparkSession, stream: DataFrame, root: str) -> D
     """Lines and distinct bills per outlet and UTC hour of sale; late lines update old hours."""
     lines = with_line_instant(accepted_lines(stream)).select(
         piece(F.col("outlet"), 0).alias("outlet"),
-        F.date_trunc("hour", F.col("line_utc")).alias("hour_start"),
+        hour_start(F.col("line_utc")).alias("hour_start"),
         "sales_id",
     )
     n_lines = lines.groupBy("outlet", "hour_start").agg(F.count(F.lit(1)).alias("n_lines"))
