@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.config import MICROS_PER_HOUR
 from orderlens.operators.gaps import event_gaps, floor_mean, span_stats
 from orderlens.plans.normalize import Normalized
 from orderlens.plans.reference_sql import AS_OF_US, with_tables
@@ -32,8 +33,12 @@ def user_bill_gaps(t: Normalized) -> DataFrame:
 
 
 def item_sale_gaps(t: Normalized) -> DataFrame:
-    """Per catalogue item and bill, microseconds since the previous bill holding the item."""
-    return event_gaps(item_bills(t), "menu_id", "trx_utc", "sales_id").select(
+    """Per catalogue item and bill, microseconds since the previous bill holding the item.
+
+    The catalogue and the time span stay fixed while bills grow, so a popular item's day
+    grows with the data; the window therefore runs per item and hour, not per item and day.
+    """
+    return event_gaps(item_bills(t), "menu_id", "trx_utc", "sales_id", MICROS_PER_HOUR).select(
         "menu_id", "sales_id", "trx_utc", "gap_us"
     )
 

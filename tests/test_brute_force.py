@@ -252,3 +252,33 @@ def test_ingest_accounts_for_every_line(spark, sf001):
     raw = spark.read.parquet(os.path.join(sf001, "order_lines.parquet"))
     assert accepted.count() + rejected.count() == raw.count()
     assert accepted.exceptAll(raw.filter("user_id IS NOT NULL AND menu_id IS NOT NULL AND sales_id IS NOT NULL")).count() == 0
+
+
+@pytest.mark.parametrize("bucket_hours", [1, 24, 24 * 365])
+def test_event_gaps_do_not_depend_on_bucket_width(spark, bucket_hours):
+    from datetime import datetime, timezone
+
+    from orderlens.operators.gaps import event_gaps
+
+    def at(day, hour, minute=0):
+        return datetime(2022, 1, day, hour, minute, tzinfo=timezone.utc)
+
+    # Ties at one instant broken by the bill number, a gap over empty days, a bill on each
+    # side of midnight, and an entity with a single event.
+    rows = [
+        ("a", 3, at(1, 10)), ("a", 1, at(1, 10)), ("a", 2, at(1, 23, 59)), ("a", 4, at(2, 0, 1)),
+        ("a", 5, at(9, 12)), ("b", 7, at(5, 8)), ("c", 8, at(3, 1)), ("c", 9, at(3, 1, 30)),
+    ]
+    events = spark.createDataFrame(rows, "key string, bill bigint, ts timestamp")
+    got = {
+        (r.key, r.bill): r.gap_us
+        for r in event_gaps(events, "key", "ts", "bill", bucket_hours * 3_600_000_000).collect()
+    }
+    expected = {}
+    for key in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == key), key=lambda r: (r[2], r[1]))
+        for prev, cur in zip([None] + mine, mine):
+            expected[(key, cur[1])] = (
+                None if prev is None else int((cur[2] - prev[2]).total_seconds() * 1_000_000)
+            )
+    assert got == expected
