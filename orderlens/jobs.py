@@ -375,9 +375,8 @@ def _model(spark: SparkSession, folder: str, estimator: TwoTowerRegressor | None
     src, t = load(spark, folder)
     estimator = estimator or TwoTowerRegressor()
     signature = recommender.model_signature(t, estimator, _fingerprint(src))
-    data = recommender.recommender_data(t)
     store = os.path.join(store_for(spark, "recommender", folder), "model")
-    return recommender.trained_model(spark, data, store, signature, estimator)
+    return recommender.trained_model(spark, t, store, signature, estimator)
 
 
 def fit_recommender(spark: SparkSession, folder: str) -> DataFrame:

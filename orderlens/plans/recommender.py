@@ -19,6 +19,7 @@ from orderlens.functions.metrics import huber
 from orderlens.model.estimator import TwoTowerModel, TwoTowerRegressor
 from orderlens.operators.blocked import blocked_scores
 from orderlens.plans import cadence, encoding, ratings
+from orderlens.plans.export import StoredTables, store_normalized
 from orderlens.plans.normalize import Normalized
 from orderlens.sources.storage import ensure_checkpoint_dir, read_manifest, write_manifest
 
@@ -35,7 +36,7 @@ class RecommenderData:
     examples: DataFrame  # training_examples plus ``split``
 
 
-def recommender_data(t: Normalized) -> RecommenderData:
+def recommender_data(t: Normalized | StoredTables) -> RecommenderData:
     cad = cadence.user_cadence(t)
     users = encoding.user_features(cad, t.users)
     items, vocab = encoding.item_features(cadence.item_activity(t), t.items)
@@ -75,14 +76,16 @@ def _signature(as_of_us: int, estimator: TwoTowerRegressor, fingerprint: str) ->
 
 def trained_model(
     spark: SparkSession,
-    data: RecommenderData,
+    t: Normalized,
     store: str,
     signature: dict,
     estimator: TwoTowerRegressor,
 ) -> tuple[TwoTowerModel, dict]:
     """Load the model stored under ``store`` if its manifest matches, else train and store it.
 
-    Also stores member and item embedding tables and the held-out loss report.
+    Training first stores the normalized tables of ``t`` in the run's folder and derives
+    features, ratings and examples from them. Also stores member and item embedding tables
+    and the held-out loss report.
     """
     manifest_path = os.path.join(store, "_manifest")
     found = read_manifest(spark, manifest_path)
@@ -90,6 +93,7 @@ def trained_model(
         return TwoTowerModel.load(spark, found["model"]), found
     run = os.path.join(store, "runs", hashlib.sha256(json.dumps(signature, sort_keys=True).encode()).hexdigest()[:16])
     ensure_checkpoint_dir(spark)
+    data = recommender_data(store_normalized(spark, t, os.path.join(run, "normalized")))
     examples = data.examples.checkpoint(eager=True)
     model = estimator.fit(examples.filter(F.col("split") == "train"))
     model.save(spark, os.path.join(run, "model"))
@@ -146,8 +150,7 @@ def build_predictions(
     found = read_manifest(spark, manifest_path)
     if found and found.get("signature") == signature and found.get("state") == "complete":
         return spark.read.parquet(found["predictions"]), found
-    data = recommender_data(t)
-    _, model_manifest = trained_model(spark, data, os.path.join(store, "model"), signature, estimator)
+    _, model_manifest = trained_model(spark, t, os.path.join(store, "model"), signature, estimator)
     preds = score_all_pairs(spark, model_manifest, positive_only=True)
     run = os.path.join(store, "predictions", hashlib.sha256(json.dumps(signature, sort_keys=True).encode()).hexdigest()[:16])
     n_parts = max(1, spark.sparkContext.defaultParallelism)

@@ -246,6 +246,27 @@ def test_export_round_trip(spark, sf001):
     assert again == counts
 
 
+def test_stored_tables_give_the_same_examples(spark, data_root):
+    import tempfile
+
+    from orderlens.plans import recommender
+    from orderlens.plans.export import store_normalized
+
+    odd = os.path.join(data_root, "odd")
+    _, t = jobs.load(spark, odd)
+    stored = store_normalized(spark, t, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    for name in ("users", "items", "sales", "lines", "bill_times"):
+        lazy, back = getattr(t, name), getattr(stored, name)
+        assert back.columns == lazy.columns
+        assert Counter(back.collect()) == Counter(lazy.collect()), name
+    lazy_ex = recommender.recommender_data(t).examples
+    back_ex = recommender.recommender_data(stored).examples
+    def rows(df):
+        return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect())
+
+    assert rows(back_ex) == rows(lazy_ex)
+
+
 def test_ingest_accounts_for_every_line(spark, sf001):
     accepted = jobs.ingest_order_lines(spark, sf001)
     rejected = jobs.rejected_lines(spark, sf001)
