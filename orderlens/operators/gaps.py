@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.config import MICROS_PER_DAY
+from orderlens.config import MICROS_PER_HOUR
 
 
 def event_gaps(
@@ -13,7 +13,7 @@ def event_gaps(
     key: str,
     ts_col: str,
     tie_col: str,
-    bucket_us: int = MICROS_PER_DAY,
+    bucket_us: int = MICROS_PER_HOUR,
 ) -> DataFrame:
     """Add ``gap_us``: microseconds since the entity's previous event, NULL for its first.
 
@@ -21,7 +21,9 @@ def event_gaps(
     ``key`` would sort every event of a popular entity in one task, so the window runs per
     (key, time bucket) instead; the first event of a bucket takes its predecessor from the
     last instant of the entity's previous non-empty bucket, found on the small table of
-    per-bucket maxima.
+    per-bucket maxima. The default bucket is an hour: a typical entity has about one event
+    per bucket either way, and a busy one is spread over up to 24 times more tasks than
+    with day buckets.
     """
     us = F.unix_micros(F.col(ts_col))
     with_bucket = events.withColumn("_us", us).withColumn(
