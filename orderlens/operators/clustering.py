@@ -27,8 +27,12 @@ def kmeans_fixed_point(
 
     MLlib's k-means|| chooses the start; Lloyd rounds then continue in DataFrame operations
     until no point changes cluster, so every point ends nearest to the mean of its own
-    cluster. An emptied cluster restarts at the point farthest from its center. Only the
-    ``k`` centers travel to the driver each round.
+    cluster. An emptied cluster restarts at the point farthest from its center.
+
+    An assignment is a pure function of the stored points and the current centers, so it is
+    never stored: each round is one aggregation over the checkpointed points that yields the
+    new means and how many points moved since the previous centers. Only the ``k`` centers
+    travel to the driver, and a lost executor recomputes from the checkpoint.
     """
     ensure_checkpoint_dir(points.sparkSession)
     pts = points.select("id", "features").checkpoint(eager=True)
@@ -40,26 +44,29 @@ def kmeans_fixed_point(
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     while len(centers) < k:
         centers.append(centers[-1])
-    assigned = pts.withColumn("cluster", _nearest(F.col("features"), centers)).checkpoint(eager=True)
+    previous = None
     for _ in range(max_rounds):
-        centers = _means(assigned, k, dims, centers)
-        centers = _refill_empty(assigned, centers, k, dims)
-        moved = assigned.withColumn("_next", _nearest(F.col("features"), centers))
-        changed = moved.filter(F.col("_next") != F.col("cluster")).limit(1).count()
-        if changed == 0:
+        cluster = _nearest(F.col("features"), centers)
+        moved = F.lit(1) if previous is None else (cluster != _nearest(F.col("features"), previous)).cast("int")
+        rows = (
+            pts.select(F.col("features"), cluster.alias("cluster"), moved.alias("_moved"))
+            .groupBy("cluster")
+            .agg(
+                F.sum("_moved").alias("_moved"),
+                *[F.avg(F.col("features")[j]).alias(f"_m{j}") for j in range(dims)],
+            )
+            .collect()
+        )
+        # Unchanged since the previous centers: the current centers are the means of this
+        # very assignment, so it is a fixed point.
+        if previous is not None and sum(r["_moved"] for r in rows) == 0:
             break
-        assigned = moved.select("id", "features", F.col("_next").alias("cluster")).checkpoint(eager=True)
-    return assigned.select("id", "cluster")
-
-
-def _means(assigned: DataFrame, k: int, dims: int, previous: list[list[float]]) -> list[list[float]]:
-    rows = assigned.groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("_n"), *[F.avg(F.col("features")[j]).alias(f"_m{j}") for j in range(dims)]
-    ).collect()
-    centers: list[list[float] | None] = [None] * k
-    for r in rows:
-        centers[r["cluster"]] = [float(r[f"_m{j}"]) for j in range(dims)]
-    return [c if c is not None else [float("nan")] * dims for c in centers]
+        means: list[list[float]] = [[float("nan")] * dims for _ in range(k)]
+        for r in rows:
+            means[r["cluster"]] = [float(r[f"_m{j}"]) for j in range(dims)]
+        means = _refill_empty(pts.withColumn("cluster", cluster), means, k, dims)
+        previous, centers = centers, means
+    return pts.withColumn("cluster", _nearest(F.col("features"), centers)).select("id", "cluster")
 
 
 def _refill_empty(assigned: DataFrame, centers: list[list[float]], k: int, dims: int) -> list[list[float]]:
