@@ -91,3 +91,14 @@ def test_refunds_and_zero_tenure(spark, odd):
 def test_request_length(spark, text, expected):
     df = spark.createDataFrame([(text,)], "n string")
     assert df.select(parse_request_n(df["n"]).alias("v")).first().v == expected
+
+
+def test_stream_session_keeps_settings_and_leaves_the_caller_alone(spark):
+    from orderlens.streaming.sources import stream_session
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    session = stream_session(spark, 3)
+    assert session.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert session.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert session.sparkContext is spark.sparkContext
