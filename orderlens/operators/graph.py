@@ -8,21 +8,21 @@ from pyspark.sql import functions as F
 from orderlens.sources.storage import ensure_checkpoint_dir
 
 
-def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def min_label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest initial label in its connected component.
 
     ``nodes`` has ``id`` and ``label``; ``edges`` has ``src`` and ``dst`` (either direction).
-    Each round sends every node's label across its edges and keeps the minimum, so labels
-    settle after about the graph's diameter in rounds. Every round is checkpointed to the
-    session's reliable checkpoint folder, which cuts the growing lineage and lets a lost
-    executor cost one round rather than the whole loop.
+    Each round sends every node's label across its edges and keeps the minimum. The loop ends
+    when no label changes, after about the graph's diameter in rounds. Edges and labels are
+    checkpointed to the session's shared checkpoint folder, so the inputs are computed once
+    and a lost executor costs one round rather than the whole loop.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct()
+    ).distinct().checkpoint()
     labels = nodes.select("id", "label").checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         sent = both.join(labels, both["src"] == labels["id"]).select(
             both["dst"].alias("id"), labels["label"]
         )
@@ -38,5 +38,4 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         )
         labels = updated
         if changed == 0:
-            break
-    return labels
+            return labels
