@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlens.llm import exact_dedup, packing, quality
+from orderlens.llm import exact_dedup, ngram_join, packing, pii, quality
 from orderlens.sources.storage import fresh_folder
 
 MIN_QUALITY = 0.7
@@ -24,6 +25,17 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return exact_dedup.drop_duplicates(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group that shares 80% or more of its five-word shingles."""
+    return ngram_join.drop_near_duplicates(docs)
+
+
+def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents with personal data replaced by its kind."""
+    masked = pii.mask_personal_data(docs)
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The pieces of all remaining documents in training sequences."""
     return packing.pack_documents(docs, packing.default_tokenizer_path())
@@ -32,6 +44,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 STAGES = [
     ("keep_good_text", keep_good_text),
     ("drop_exact_copies", drop_exact_copies),
+    ("drop_near_copies", drop_near_copies),
+    ("mask_personal_data", mask_personal_data),
     ("pack_sequences", pack_sequences),
 ]
 

@@ -48,16 +48,16 @@ def mark_duplicates(docs: DataFrame) -> DataFrame:
         F.xxhash64(F.substring("body", 1, PREFIX_CHARS)).alias("prefix_hash"),
         F.sha2("body", 256).alias("text_sha256"),
     ).checkpoint()
-    coarse, fine = ["length", "prefix_hash"], ["length", "prefix_hash", "text_sha256"]
+    coarse = ["length", "prefix_hash"]
     suspects = keys.groupBy(*coarse).count().where("count > 1").select(*coarse)
     groups = (
         keys.join(suspects, coarse, "left_semi")
-        .groupBy(*fine)
+        .groupBy("text_sha256")
         .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         .where("group_size > 1")
     )
     keep_id = F.coalesce("keep_id", "doc_id")
-    return keys.join(groups, fine, "left").select(
+    return keys.join(groups, "text_sha256", "left").select(
         "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import byte_bpe, exact_dedup, packing, quality, topk_search
+from orderlens.llm import byte_bpe, exact_dedup, licenses, ngram_join, packing, pii, quality, topk_search, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +46,26 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as pieces of training sequences of 4096 tokens."""
     return packing.pack_documents(_table(spark, folder, "documents"), packing.default_tokenizer_path())
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; labels of fold 0 of 5 are held out."""
+    labels = _table(spark, folder, "labels").where(_fold(5) != 0)
+    scored = toxicity.score_toxicity(_table(spark, folder, "documents"), labels)
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", predicted)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every license notice in the documents, with its place and differences in wording."""
+    return licenses.find_licenses(_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of personal data in every document."""
+    return pii.find_personal_data(_table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their four-word shingles."""
+    return ngram_join.similar_documents(_table(spark, folder, "documents"), n=4, percent=85)
