@@ -22,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.text_batches import text_slices, words
@@ -31,6 +31,7 @@ from orderlens.sources.storage import ensure_checkpoint_dir
 
 LOWER = np.array([c | 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
 CLASS_RATIO = 1.5
+BROADCAST_IDS = 2_000_000
 CHECK_COST = 20  # a check of two sets against the cost of one key
 
 
@@ -144,9 +145,13 @@ class JoinKeys:
 
 
 def _keyed(docs: DataFrame, n: int, keys: JoinKeys) -> DataFrame:
-    """``doc_id``, size, ``set_id`` (a hash of the whole set) and join keys of every document."""
+    """``doc_id``, size, ``set_id`` (a hash of the whole set) and join keys of every document.
+
+    Copies have the same keys, so each task lists those of the first copy only.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met: set[int] = set()
         for part in text_slices(batches):
             hashes, bounds = shingle_sets(part["text"], n)
             sizes = np.diff(bounds)
@@ -157,6 +162,11 @@ def _keyed(docs: DataFrame, n: int, keys: JoinKeys) -> DataFrame:
             light = [keys.light(hashes[bounds[i] : bounds[i + 1]]) for i in small]
             sets = np.concatenate([sets, np.repeat(small, [len(x) for x in light]).astype(np.int64)])
             found = np.concatenate([found, np.array([k for x in light for k in x], np.uint64)])
+            new = np.zeros(len(sizes), bool)
+            for i, set_id in enumerate(set_ids.tolist()):
+                new[i] = set_id not in met
+                met.add(set_id)
+            sets, found = sets[new[sets]], found[new[sets]]
             order = np.argsort(sets, kind="stable")
             ends = np.searchsorted(sets[order], np.arange(len(sizes) + 1)).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(found[order].view(np.int64)))
@@ -168,6 +178,22 @@ def _keyed(docs: DataFrame, n: int, keys: JoinKeys) -> DataFrame:
     )
 
 
+def _shared_lists(keyed: DataFrame) -> DataFrame:
+    """The inverted lists with two sets or more: ``list, set_id, n_keys``.
+
+    Similar sets meet under many keys. Keys whose lists are the same become one list, named by
+    a hash of its members, and ``n_keys`` tells how many they were.
+    """
+    listed = keyed.select("set_id", F.explode("keys").alias("key")).repartition("key").distinct()
+    of_key = Window.partitionBy("key")
+    member = F.xxhash64("set_id")
+    sums = [F.sum(half).over(of_key) for half in (F.shiftrightunsigned(member, 33), member.bitwiseAND(2**31 - 1))]
+    named = listed.select(
+        "set_id", F.count(F.lit(1)).over(of_key).alias("size"), F.xxhash64(*sums).alias("list")
+    )
+    return named.where("size > 1").groupBy("list", "set_id").agg(F.count(F.lit(1)).alias("n_keys"))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` of sets whose similarity reaches the threshold, by counting shared hashes."""
     joined = pairs.join(sets.toDF("a", "hashes_a"), "a").join(sets.toDF("b", "hashes_b"), "b")
@@ -188,32 +214,33 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     ensure_checkpoint_dir(docs.sparkSession)
     keys = JoinKeys(percent)
     keyed = _keyed(docs, n, keys).checkpoint()
-    listed = keyed.select("set_id", F.explode("keys").alias("key"))
-    shared = listed.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
-    lists = listed.join(shared.where("first <> last").select("key"), "key").distinct().checkpoint()
-
-    # The most typical set of each list: the one whose lists are longest.
-    sizes = lists.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
-    weights = lists.join(sizes, "key").groupBy("set_id").agg(F.sum("size").alias("weight"))
-    heads = lists.join(weights, "set_id").groupBy("key").agg(F.max_by("set_id", F.struct("weight", "set_id")).alias("head"))
-    first_pairs = (
-        lists.join(heads, "key").where("set_id <> head").select(F.col("head").alias("a"), F.col("set_id").alias("b")).distinct()
-    ).checkpoint()
+    lists = _shared_lists(keyed).checkpoint()
+
+    # The most typical set of each list: the one with the most company in all its lists.
+    sizes = lists.groupBy("list").agg(F.count(F.lit(1)).alias("size"))
+    weighed = lists.join(sizes, "list")
+    weights = weighed.groupBy("set_id").agg(F.sum(F.col("size") * F.col("n_keys")).alias("weight"))
+    heads = lists.join(weights, "set_id").groupBy("list").agg(F.max_by("set_id", F.struct("weight", "set_id")).alias("head"))
+    first_pairs = lists.join(heads, "list").where("set_id <> head")
+    first_pairs = first_pairs.select(F.col("head").alias("a"), F.col("set_id").alias("b")).distinct().checkpoint()
 
     involved = lists.select("set_id").distinct()
-    holders = keyed.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(involved, "set_id")
-    sets = _hashes(docs.join(holders.select("doc_id"), "doc_id", "left_semi"), n)
+    holders = keyed.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(involved, "set_id").checkpoint()
+    wanted = holders.select("doc_id")
+    if holders.count() <= BROADCAST_IDS:  # otherwise the texts are shuffled to their ids
+        wanted = F.broadcast(wanted)
+    sets = _hashes(docs.join(wanted, "doc_id", "left_semi"), n)
     sets = holders.join(sets, "doc_id").select("set_id", "hashes").dropDuplicates(["set_id"]).checkpoint()
     links = _linked(first_pairs, sets, percent).checkpoint()
     nodes = involved.select(F.col("set_id").alias("id"), F.col("set_id").alias("label"))
     labels = min_label_components(nodes, links.toDF("src", "dst"))
 
     # What the heads left apart: members of one list in different groups.
-    grouped = lists.join(labels.toDF("set_id", "label"), "set_id")
-    apart = grouped.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    rest = grouped.join(apart.select("key"), "key")
-    other = rest.toDF(*(f"{c}_b" if c != "key" else c for c in rest.columns))
-    pairs = rest.join(other, "key").where("set_id < set_id_b AND label <> label_b")
+    grouped = lists.drop("n_keys").join(labels.toDF("set_id", "label"), "set_id")
+    apart = grouped.groupBy("list").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+    rest = grouped.join(apart.select("list"), "list")
+    other = rest.select("list", F.col("set_id").alias("set_id_b"), F.col("label").alias("label_b"))
+    pairs = rest.join(other, "list").where("set_id < set_id_b AND label <> label_b")
     pairs = pairs.select(F.col("set_id").alias("a"), F.col("set_id_b").alias("b")).distinct()
     tried = first_pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = _linked(pairs.join(tried, ["a", "b"], "left_anti"), sets, percent)
