@@ -144,8 +144,30 @@ class JoinKeys:
         return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
+def set_names(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A hash of each whole set, the same for equal sets."""
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(hashes, 7), dtype=np.uint64)])
+    return mixed(total[bounds[1:]] - total[bounds[:-1]] + np.diff(bounds).astype(np.uint64), 8).view(np.int64)
+
+
+def _named_sets(docs: DataFrame, n: int, with_hashes: bool) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``set_id`` of every document, and on request the set's ``hashes``."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            hashes, bounds = shingle_sets(part["text"], n)
+            columns = [part["doc_id"], pa.array(np.diff(bounds), pa.int64()), pa.array(set_names(hashes, bounds))]
+            if with_hashes:
+                columns.append(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64))))
+            yield pa.RecordBatch.from_arrays(columns, names=names[: len(columns)])
+
+    names = ["doc_id", "n_shingles", "set_id", "hashes"]
+    schema = "doc_id long, n_shingles long, set_id long" + ", hashes array<long>" * with_hashes
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
+
+
 def _keyed(docs: DataFrame, n: int, keys: JoinKeys) -> DataFrame:
-    """``doc_id``, size, ``set_id`` (a hash of the whole set) and join keys of every document.
+    """``set_id`` and the join keys of every document's set.
 
     Copies have the same keys, so each task lists those of the first copy only.
     """
@@ -155,8 +177,7 @@ def _keyed(docs: DataFrame, n: int, keys: JoinKeys) -> DataFrame:
         for part in text_slices(batches):
             hashes, bounds = shingle_sets(part["text"], n)
             sizes = np.diff(bounds)
-            total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(hashes, 7), dtype=np.uint64)])
-            set_ids = mixed(total[bounds[1:]] - total[bounds[:-1]] + sizes.astype(np.uint64), 8).view(np.int64)
+            set_ids = set_names(hashes, bounds)
             sets, found = keys.heavy(hashes, bounds)
             small = np.flatnonzero((sizes > 0) & (sizes <= keys.boundary * 100 // keys.percent))
             light = [keys.light(hashes[bounds[i] : bounds[i + 1]]) for i in small]
@@ -167,15 +188,11 @@ def _keyed(docs: DataFrame, n: int, keys: JoinKeys) -> DataFrame:
                 new[i] = set_id not in met
                 met.add(set_id)
             sets, found = sets[new[sets]], found[new[sets]]
-            order = np.argsort(sets, kind="stable")
-            ends = np.searchsorted(sets[order], np.arange(len(sizes) + 1)).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(found[order].view(np.int64)))
-            columns = [part["doc_id"], pa.array(sizes, pa.int64()), pa.array(set_ids), lists]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_id", "keys"])
-
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_id long, keys array<long>"
-    )
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(set_ids[sets]), pa.array(found.view(np.int64))], names=["set_id", "key"]
+            )
+
+    return docs.select("doc_id", "text").mapInArrow(run, "set_id long, key long")
 
 
 def _shared_lists(keyed: DataFrame) -> DataFrame:
@@ -184,7 +201,7 @@ def _shared_lists(keyed: DataFrame) -> DataFrame:
     Similar sets meet under many keys. Keys whose lists are the same become one list, named by
     a hash of its members, and ``n_keys`` tells how many they were.
     """
-    listed = keyed.select("set_id", F.explode("keys").alias("key")).repartition("key").distinct()
+    listed = keyed.repartition("key").distinct()
     of_key = Window.partitionBy("key")
     member = F.xxhash64("set_id")
     sums = [F.sum(half).over(of_key) for half in (F.shiftrightunsigned(member, 33), member.bitwiseAND(2**31 - 1))]
@@ -194,12 +211,20 @@ def _shared_lists(keyed: DataFrame) -> DataFrame:
     return named.where("size > 1").groupBy("list", "set_id").agg(F.count(F.lit(1)).alias("n_keys"))
 
 
+def _only(df: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """Rows whose id is among ``ids``; a short list of ids is sent to the rows instead of the other way round."""
+    wanted = ids.toDF(column).distinct().checkpoint()
+    return df.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted, column, "left_semi")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` of sets whose similarity reaches the threshold, by counting shared hashes."""
+    pairs = pairs.checkpoint()
+    sets = _only(sets, "set_id", pairs.select("a").union(pairs.select("b")))
     joined = pairs.join(sets.toDF("a", "hashes_a"), "a").join(sets.toDF("b", "hashes_b"), "b")
     shared = F.size(F.array_intersect("hashes_a", "hashes_b"))
     union = F.size("hashes_a") + F.size("hashes_b") - shared
-    return joined.where(100 * shared >= percent * union).select("a", "b")
+    return joined.where(100 * shared >= percent * union).select("a", "b").checkpoint()
 
 
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -213,8 +238,8 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     """
     ensure_checkpoint_dir(docs.sparkSession)
     keys = JoinKeys(percent)
-    keyed = _keyed(docs, n, keys).checkpoint()
-    lists = _shared_lists(keyed).checkpoint()
+    named = _named_sets(docs, n, with_hashes=False).checkpoint()
+    lists = _shared_lists(_keyed(docs, n, keys)).checkpoint()
 
     # The most typical set of each list: the one with the most company in all its lists.
     sizes = lists.groupBy("list").agg(F.count(F.lit(1)).alias("size"))
@@ -222,16 +247,14 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     weights = weighed.groupBy("set_id").agg(F.sum(F.col("size") * F.col("n_keys")).alias("weight"))
     heads = lists.join(weights, "set_id").groupBy("list").agg(F.max_by("set_id", F.struct("weight", "set_id")).alias("head"))
     first_pairs = lists.join(heads, "list").where("set_id <> head")
-    first_pairs = first_pairs.select(F.col("head").alias("a"), F.col("set_id").alias("b")).distinct().checkpoint()
+    first_pairs = first_pairs.select(F.col("head").alias("a"), F.col("set_id").alias("b")).distinct()
 
     involved = lists.select("set_id").distinct()
-    holders = keyed.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(involved, "set_id").checkpoint()
-    wanted = holders.select("doc_id")
-    if holders.count() <= BROADCAST_IDS:  # otherwise the texts are shuffled to their ids
-        wanted = F.broadcast(wanted)
-    sets = _hashes(docs.join(wanted, "doc_id", "left_semi"), n)
-    sets = holders.join(sets, "doc_id").select("set_id", "hashes").dropDuplicates(["set_id"]).checkpoint()
-    links = _linked(first_pairs, sets, percent).checkpoint()
+    holders = named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(involved, "set_id")
+    texts = _only(docs.select("doc_id", "text"), "doc_id", holders.select("doc_id"))
+    sets = _named_sets(texts, n, with_hashes=True).select("set_id", "hashes").checkpoint()
+    first_pairs = first_pairs.checkpoint()
+    links = _linked(first_pairs, sets, percent)
     nodes = involved.select(F.col("set_id").alias("id"), F.col("set_id").alias("label"))
     labels = min_label_components(nodes, links.toDF("src", "dst"))
 
@@ -246,25 +269,13 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     more = _linked(pairs.join(tried, ["a", "b"], "left_anti"), sets, percent)
     labels = min_label_components(nodes, links.union(more).toDF("src", "dst"))
 
-    members = keyed.select("doc_id", "n_shingles", "set_id").join(labels.toDF("set_id", "label"), "set_id", "left")
+    members = named.join(labels.toDF("set_id", "label"), "set_id", "left")
     members = members.withColumn("label", F.coalesce("label", "set_id"))
     lowest = members.where("n_shingles > 0").groupBy("label").agg(F.min("doc_id").alias("lowest"))
     component = F.when(F.col("n_shingles") > 0, F.col("lowest")).otherwise(F.col("doc_id"))
     return members.join(lowest, "label", "left").select("doc_id", "n_shingles", component.alias("component_id"))
 
 
-def _hashes(docs: DataFrame, n: int) -> DataFrame:
-    """The shingle hashes of each document."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            hashes, bounds = shingle_sets(part["text"], n)
-            lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([part["doc_id"], lists], names=["doc_id", "hashes"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, hashes array<long>")
-
-
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document, that of the smallest ``doc_id``, of each linked group."""
     dropped = similar_documents(docs, n, percent).where("doc_id <> component_id").select("doc_id")
