@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import byte_bpe, exact_dedup, licenses, ngram_join, packing, pii, quality, topk_search, toxicity
+from orderlens.llm import byte_bpe, exact_dedup, licenses, line_dedup, ngram_join, packing, pii, quality, topk_search, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +69,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85% of their four-word shingles."""
     return ngram_join.similar_documents(_table(spark, folder, "documents"), n=4, percent=85)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier line of the corpus."""
+    return line_dedup.drop_repeated_lines(_table(spark, folder, "documents"))

@@ -32,6 +32,7 @@ from orderlens.sources.storage import ensure_checkpoint_dir
 LOWER = np.array([c | 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
 CLASS_RATIO = 1.5
 BROADCAST_IDS = 2_000_000
+CELLS = 256
 CHECK_COST = 20  # a check of two sets against the cost of one key
 
 
@@ -151,7 +152,10 @@ def set_names(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _named_sets(docs: DataFrame, n: int, with_hashes: bool) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``set_id`` of every document, and on request the set's ``hashes``."""
+    """``doc_id``, ``n_shingles`` and ``set_id`` of every document, and on request the set's ``hashes``.
+
+    With them come ``cells``, the number of hashes in each of ``CELLS`` equal shares.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -159,10 +163,14 @@ def _named_sets(docs: DataFrame, n: int, with_hashes: bool) -> DataFrame:
             columns = [part["doc_id"], pa.array(np.diff(bounds), pa.int64()), pa.array(set_names(hashes, bounds))]
             if with_hashes:
                 columns.append(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64))))
+                places = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) * CELLS + (hashes % np.uint64(CELLS)).astype(int)
+                counts = np.minimum(np.bincount(places, minlength=(len(bounds) - 1) * CELLS), 2**15 - 1)
+                rows = pa.array((np.arange(len(bounds)) * CELLS).astype(np.int32))
+                columns.append(pa.ListArray.from_arrays(rows, pa.array(counts.astype(np.int16))))
             yield pa.RecordBatch.from_arrays(columns, names=names[: len(columns)])
 
-    names = ["doc_id", "n_shingles", "set_id", "hashes"]
-    schema = "doc_id long, n_shingles long, set_id long" + ", hashes array<long>" * with_hashes
+    names = ["doc_id", "n_shingles", "set_id", "hashes", "cells"]
+    schema = "doc_id long, n_shingles long, set_id long" + ", hashes array<long>, cells array<short>" * with_hashes
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
@@ -219,9 +227,14 @@ def _only(df: DataFrame, column: str, ids: DataFrame) -> DataFrame:
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` of sets whose similarity reaches the threshold, by counting shared hashes."""
-    pairs = pairs.checkpoint()
-    sets = _only(sets, "set_id", pairs.select("a").union(pairs.select("b")))
-    joined = pairs.join(sets.toDF("a", "hashes_a"), "a").join(sets.toDF("b", "hashes_b"), "b")
+    cells = _only(sets.select("set_id", "cells"), "set_id", pairs.select("a").union(pairs.select("b")))
+    counted = pairs.join(cells.toDF("a", "cells_a"), "a").join(cells.toDF("b", "cells_b"), "b")
+    # Cells whose counts differ show how many elements are not shared at least.
+    unshared = F.expr("aggregate(zip_with(cells_a, cells_b, (x, y) -> abs(int(x) - int(y))), 0, (s, x) -> s + x)")
+    total = F.expr("aggregate(cells_a, 0, (s, x) -> s + x) + aggregate(cells_b, 0, (s, x) -> s + x)")
+    pairs = counted.where((100 + percent) * unshared <= (100 - percent) * total).select("a", "b").checkpoint()
+    hashes = _only(sets.select("set_id", "hashes"), "set_id", pairs.select("a").union(pairs.select("b")))
+    joined = pairs.join(hashes.toDF("a", "hashes_a"), "a").join(hashes.toDF("b", "hashes_b"), "b")
     shared = F.size(F.array_intersect("hashes_a", "hashes_b"))
     union = F.size("hashes_a") + F.size("hashes_b") - shared
     return joined.where(100 * shared >= percent * union).select("a", "b").checkpoint()
@@ -252,7 +265,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     involved = lists.select("set_id").distinct()
     holders = named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(involved, "set_id")
     texts = _only(docs.select("doc_id", "text"), "doc_id", holders.select("doc_id"))
-    sets = _named_sets(texts, n, with_hashes=True).select("set_id", "hashes").checkpoint()
+    sets = _named_sets(texts, n, with_hashes=True).select("set_id", "hashes", "cells").checkpoint()
     first_pairs = first_pairs.checkpoint()
     links = _linked(first_pairs, sets, percent)
     nodes = involved.select(F.col("set_id").alias("id"), F.col("set_id").alias("label"))
@@ -266,7 +279,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     pairs = rest.join(other, "list").where("set_id < set_id_b AND label <> label_b")
     pairs = pairs.select(F.col("set_id").alias("a"), F.col("set_id_b").alias("b")).distinct()
     tried = first_pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = _linked(pairs.join(tried, ["a", "b"], "left_anti"), sets, percent)
+    more = _linked(pairs.join(tried, ["a", "b"], "left_anti").checkpoint(), sets, percent)
     labels = min_label_components(nodes, links.union(more).toDF("src", "dst"))
 
     members = named.join(labels.toDF("set_id", "label"), "set_id", "left")

@@ -26,6 +26,7 @@ WINDOW = 4096
 END_OF_DOCUMENT = 2
 CACHED_WORDS = 1_500_000
 SEPARATOR = "\x01"
+SLICE_BYTES = 16 << 20  # the more text at once, the more often a looked-up word recurs
 PIECES_SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 )
@@ -169,7 +170,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW) -
         end = np.array([END_OF_DOCUMENT], np.uint32)
 
         def documents() -> Iterator[tuple[int, np.ndarray]]:
-            for part in text_slices(batches):
+            for part in text_slices(batches, max_bytes=SLICE_BYTES):
                 for doc_id, ids in zip(part["doc_id"].to_pylist(), tool.documents(part["text"]), strict=True):
                     yield doc_id, np.concatenate([ids, end])
 
