@@ -30,6 +30,7 @@ from orderlens.plans import (
     trade,
 )
 from orderlens.sources.storage import job_folder
+from orderlens.sources.storage import fresh_folder
 from orderlens.sources.tables import InputFolder
 
 
@@ -404,3 +405,14 @@ def recommend_from_model(spark: SparkSession, folder: str, n: int = 10) -> DataF
     """Each member's ``n`` best items by the model's own stored positive predictions."""
     _, t = load(spark, folder)
     return recommend.recommend_top_n(build_predictions(spark, folder), t.items, n)
+
+
+def recommend_for_member(spark: SparkSession, folder: str, user_id: str | None = None, n: int = 10) -> DataFrame:
+    """One member's ``n`` best items; by default the member of the first line that names one."""
+    src, t = load(spark, folder)
+    if user_id is None:
+        named = src.order_lines.where("user_id IS NOT NULL")
+        user_id = named.agg(F.min_by("user_id", "row_order")).first()[0]
+    path = fresh_folder(spark, "scores_by_member")
+    recommend.store_scores_by_member(src.saved_scores, path)
+    return recommend.recommend_for_member(spark.read.parquet(path), t.items, user_id, n)

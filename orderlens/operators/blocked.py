@@ -25,9 +25,14 @@ def blocked_top_k(
     candidate_block: int = 4096,
     exclude_self: bool = True,
     min_score: float = 0.0,
+    squared_cosine: bool = False,
 ) -> DataFrame:
     """Top ``k`` candidates per query by dot product, ties by candidate id ascending.
 
+    With ``squared_cosine`` the score is the squared dot product over the candidate's squared
+    length. That ranks as the cosine does, and for vectors of whole numbers equal cosines give
+    equal scores, so ties are exact.
+
     ``queries`` and ``candidates`` have columns ``id`` (string) and ``vec`` (array<double>,
     equal lengths). Only scores strictly above ``min_score`` are kept. Returns
     ``query_id, candidate_id, rank, score``.
@@ -44,7 +49,7 @@ def blocked_top_k(
     )
 
     def score(key, qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
-        return _score_block(qpdf, cpdf, k, exclude_self, min_score)
+        return _score_block(qpdf, cpdf, k, exclude_self, min_score, squared_cosine)
 
     partial = q_rep.groupBy("_qb", "_cb").cogroup(c_rep.groupBy("_qb", "_cb")).applyInPandas(
         score, "query_id string, candidate_id string, score double"
@@ -60,7 +65,9 @@ def _with_block(df: DataFrame, id_col: str, block: int, name: str) -> tuple[Data
     return df.withColumn(name, F.pmod(F.xxhash64(F.col(id_col)), F.lit(blocks)).cast("int")), blocks
 
 
-def _score_block(qpdf: pd.DataFrame, cpdf: pd.DataFrame, k: int, exclude_self: bool, min_score: float) -> pd.DataFrame:
+def _score_block(
+    qpdf: pd.DataFrame, cpdf: pd.DataFrame, k: int, exclude_self: bool, min_score: float, squared_cosine: bool
+) -> pd.DataFrame:
     empty = pd.DataFrame({"query_id": [], "candidate_id": [], "score": []})
     if qpdf.empty or cpdf.empty:
         return empty
@@ -72,6 +79,8 @@ def _score_block(qpdf: pd.DataFrame, cpdf: pd.DataFrame, k: int, exclude_self: b
     order = np.argsort(cids, kind="stable")
     cm, cids = cm[order], cids[order]
     scores = qm @ cm.T
+    if squared_cosine:
+        scores = scores**2 / np.maximum((cm**2).sum(axis=1), 1.0)
     if exclude_self:
         scores[qids[:, None] == cids[None, :]] = -np.inf
     out_q, out_c, out_s = [], [], []

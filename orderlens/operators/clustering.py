@@ -21,7 +21,7 @@ def _nearest(features: Column, centers: list[list[float]]) -> Column:
 
 
 def kmeans_fixed_point(
-    points: DataFrame, k: int, dims: int, seed: int = 42, max_rounds: int = 300
+    points: DataFrame, k: int, dims: int, seed: int = 42
 ) -> DataFrame:
     """Cluster ``points`` (``id``, ``features`` array<double> of length ``dims``) into ``k`` groups.
 
@@ -45,7 +45,7 @@ def kmeans_fixed_point(
     while len(centers) < k:
         centers.append(centers[-1])
     previous = None
-    for _ in range(max_rounds):
+    while True:
         cluster = _nearest(F.col("features"), centers)
         moved = F.lit(1) if previous is None else (cluster != _nearest(F.col("features"), previous)).cast("int")
         rows = (

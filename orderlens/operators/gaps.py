@@ -72,8 +72,12 @@ def span_stats(events: DataFrame, key: str, ts_col: str) -> DataFrame:
 
 
 def floor_div(a: Column, b: Column) -> Column:
-    """Integer division rounding towards minus infinity for longs."""
-    return F.floor(a.cast("decimal(38,0)") / b.cast("decimal(38,0)")).cast("long")
+    """Whole-number division rounding down, for a positive divisor; NULL for a divisor of 0.
+
+    The remainder is taken off first, since a decimal quotient is itself rounded.
+    """
+    a, b = a.cast("decimal(38,0)"), F.nullif(b.cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)"))
+    return ((a - F.pmod(a, b)) / b).cast("long")
 
 
 def floor_mean(c: Column) -> Column:
@@ -81,5 +85,4 @@ def floor_mean(c: Column) -> Column:
 
     Summed as a 38-digit decimal, which cannot overflow where a long sum of durations would.
     """
-    total = F.sum(c.cast("decimal(38,0)"))
-    return F.floor(F.try_divide(total, F.count(c).cast("decimal(38,0)"))).cast("long")
+    return floor_div(F.sum(c.cast("decimal(38,0)")), F.count(c))

@@ -48,13 +48,7 @@ def user_cadence(t: Normalized) -> DataFrame:
     stats = span_stats(member_bills(t), "user_id", "trx_utc").select(
         "user_id", F.col("n_events").alias("n_bills"), "own_interval_us"
     )
-    # One row per member, read by both the member rows and the cohort means: cached so the
-    # bills are scanned and shuffled once (lost blocks are recomputed from lineage).
-    own = (
-        members.select("user_id", "user_tier_level", "user_gender", "tenure_us")
-        .join(stats, "user_id", "left")
-        .cache()
-    )
+    own = members.select("user_id", "user_tier_level", "user_gender", "tenure_us").join(stats, "user_id", "left")
     cohorts = own.groupBy("user_tier_level", "user_gender").agg(
         floor_mean(F.col("own_interval_us")).alias("cohort_interval_us")
     )
@@ -89,7 +83,6 @@ def item_activity(t: Normalized) -> DataFrame:
     Items sold on one bill take the floor of the plain mean of their brand's own means.
     """
     stats = span_stats(item_bills(t), "menu_id", "trx_utc")
-    # One row per item, read by both the item rows and the brand means: cached once.
     own = (
         t.items.filter(F.col("brand").isNotNull())
         .select("menu_id", "brand")
@@ -101,7 +94,6 @@ def item_activity(t: Normalized) -> DataFrame:
             (F.lit(t.as_of_us) - F.unix_micros("last_ts")).alias("last_sold_us"),
             "own_interval_us",
         )
-        .cache()
     )
     brands = own.groupBy("brand").agg(floor_mean(F.col("own_interval_us")).alias("brand_interval_us"))
     return (

@@ -159,3 +159,28 @@ SELECT count(*) AS n_ratings, count(score) AS n_scored,
                 ELSE abs(score - rating) - 0.5 END) AS mean_huber
 FROM j""",
 )
+
+
+def store_scores_by_member(scores: DataFrame, path: str, buckets: int = 64) -> None:
+    """Store predictions so that one member's lie in one folder, sorted by member within it."""
+    bucketed = scores.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)))
+    spread = F.pmod(F.xxhash64("user_id", F.lit(1)), F.lit(8))
+    bucketed.repartition("bucket", spread).sortWithinPartitions("bucket", "user_id").write.partitionBy("bucket").parquet(path)
+
+
+def recommend_for_member(stored: DataFrame, items: DataFrame, user_id: str, n: int = 10, buckets: int = 64) -> DataFrame:
+    """One member's ``n`` best items as a nested list, or a message when there are none.
+
+    ``stored`` is what ``store_scores_by_member`` wrote with the same number of buckets; only
+    the member's own folder is read. Ranking comes before the catalogue filter.
+    """
+    asked = stored.sparkSession.createDataFrame([(user_id,)], "user_id string")
+    bucket = asked.select(F.pmod(F.xxhash64("user_id"), F.lit(buckets))).first()[0]
+    own = stored.where((F.col("bucket") == bucket) & (F.col("user_id") == user_id)).drop("bucket")
+    entry = F.struct(*(F.col(c) for c in ["rank", "menu_id", "menu_name", "brand", "menu_category", "menu_category_detail"]))
+    found = recommend_top_n(own, items, n).groupBy("user_id").agg(F.array_sort(F.collect_list(entry)).alias("items"))
+    message = F.when(F.col("items").isNull(), "Insufficient data to make prediction.")
+    none = F.array().cast(found.schema["items"].dataType)
+    return asked.join(found, "user_id", "left").select(
+        "user_id", F.coalesce("items", none).alias("items"), message.alias("message")
+    )

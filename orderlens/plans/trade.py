@@ -104,35 +104,20 @@ def basket_size_by_segment(t: Normalized, cadence: DataFrame) -> DataFrame:
     )
 
 
-def approx_members_by_brand_month(
-    t: Normalized, relative_error: float = 0.01, exact_below: int = 1_000
-) -> DataFrame:
+def approx_members_by_brand_month(t: Normalized, log_entries: int = 14) -> DataFrame:
     """Approximate distinct members per brand and month.
 
-    HyperLogLog++ sketches merge on the map side, so no member list is shuffled; at
-    ``relative_error`` 0.01 a 5% error is about six standard errors. A sketch is coarse for
-    a handful of members (two members sharing a register is a whole member lost), so groups
-    estimated below ``exact_below`` are counted exactly; each holds at most that many
-    distinct members, which bounds the exact pass.
+    Theta sketches merge on the map side, so no member list is shuffled. A sketch of 2^14
+    entries is exact below that many members and has a standard error near 0.8% above.
     """
     keys = ["trx_year", "trx_month", "brand"]
     lines = (
         _catalogue_lines(t, ["brand"])
         .filter(F.col("brand").isNotNull())
         .join(t.sales.select("sales_id", "trx_year", "trx_month"), "sales_id")
-        .select(*keys, "user_id")
-    )
-    sketched = lines.groupBy(*keys).agg(F.approx_count_distinct("user_id", relative_error).alias("_approx"))
-    small = sketched.filter(F.col("_approx") < exact_below).select(*keys)
-    exact = (
-        lines.join(small, [lines[k].eqNullSafe(small[k]) for k in keys], "left_semi")
-        .groupBy(*keys)
-        .agg(F.countDistinct("user_id").alias("_exact"))
-    )
-    joined = sketched.join(exact, [sketched[k].eqNullSafe(exact[k]) for k in keys], "left")
-    return joined.select(
-        *[sketched[k] for k in keys], F.coalesce(F.col("_exact"), F.col("_approx")).alias("approx_members")
     )
+    sketch = F.theta_sketch_agg("user_id", log_entries)
+    return lines.groupBy(*keys).agg(F.theta_sketch_estimate(sketch).alias("approx_members"))
 
 
 def approx_bill_size_quantiles(t: Normalized, accuracy: int = 10_000) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -49,12 +50,17 @@ def fresh_folder(spark: SparkSession, *parts: str) -> str:
     return job_folder(spark, *parts, uuid.uuid4().hex)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a table as Parquet, replacing what was there."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored Parquet table, or an empty one when nothing has been written yet.
+
+    Any other fault in reading is raised, so a broken table is never taken for a new one.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def write_manifest(spark: SparkSession, path: str, manifest: dict) -> None:
@@ -65,14 +71,11 @@ def write_manifest(spark: SparkSession, path: str, manifest: dict) -> None:
 
 
 def read_manifest(spark: SparkSession, path: str) -> dict | None:
-    """Read a manifest written by ``write_manifest``; None when absent or unreadable."""
+    """Read a manifest written by ``write_manifest``; None when there is none."""
     try:
         rows = spark.read.text(path).take(1)
-    except Exception:
-        return None
-    if not rows:
-        return None
-    try:
-        return json.loads(rows[0][0])
-    except ValueError:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
+    return json.loads(rows[0][0]) if rows else None

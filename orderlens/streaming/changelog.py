@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlens.sources.storage import read_if_present
+
 
 def publish_updates(updates: DataFrame, log_path: str, checkpoint: str, name: str | None = None) -> StreamingQuery:
     """Run an update-mode streaming aggregation to the end of the available input."""
@@ -29,9 +31,6 @@ def publish_updates(updates: DataFrame, log_path: str, checkpoint: str, name: st
 
 def current_state(spark: SparkSession, log_path: str, keys: list[str], values: list[str], schema: str) -> DataFrame:
     """Per key, the values written by the latest batch of a changelog."""
-    try:
-        log = spark.read.parquet(log_path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    log = read_if_present(spark, log_path, f"{schema}, batch_id int")
     latest = F.max_by(F.struct(*values), F.col("batch_id"))
     return log.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

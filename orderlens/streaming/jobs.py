@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.text import piece
 from orderlens.functions.time import hour_start
 from orderlens.plans.ingest import accepted_lines, rejected_lines
+from orderlens.sources.storage import read_if_present
 from orderlens.streaming.changelog import current_state, publish_updates
 from orderlens.streaming.sources import with_line_instant
 
@@ -122,10 +123,7 @@ def hourly_counts_with_watermark(spark: SparkSession, stream: DataFrame, root: s
         .start()
     )
     q.awaitTermination()
-    try:
-        return spark.read.parquet(out)
-    except Exception:
-        return spark.createDataFrame([], "hour_start timestamp, hour_end timestamp, n_lines bigint")
+    return read_if_present(spark, out, "hour_start timestamp, hour_end timestamp, n_lines bigint")
 
 
 def _run_all(queries) -> None:

@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -108,30 +109,22 @@ def test_blocked_top_k_equals_brute_force(spark):
 
 
 def test_similar_users_by_brand_equal_brute_force(spark, sf001):
-    aff = jobs.brand_affinity(spark, sf001).collect()
-    vec = defaultdict(dict)
-    for r in aff:
-        vec[r.user_id][r.brand] = r.weight
+    """Order and ties are compared on exact fractions of whole bill counts."""
+    bills = defaultdict(dict)
+    for r in jobs.brand_affinity(spark, sf001).collect():
+        bills[r.user_id][r.brand] = r.bills
+    squared = {u: sum(n * n for n in own.values()) for u, own in bills.items()}
     asked = {r.user_id for r in spark.read.parquet(os.path.join(sf001, "rec_requests.parquet")).collect() if r.user_id}
     got = defaultdict(list)
     for r in jobs.similar_users_by_brand(spark, sf001).collect():
         got[r.user_id].append((r.rank, r.other_user, r.similarity))
-    queries = sorted(u for u in asked if u in vec)
-    assert set(got) <= set(queries)
-    for u in queries[:60]:
-        sims = []
-        for o, w in vec.items():
-            if o == u:
-                continue
-            s = sum(w.get(b, 0.0) * x for b, x in vec[u].items())
-            if s > 1e-12:
-                sims.append((s, o))
-        want = sorted(sims, key=lambda t: (-t[0], t[1]))[:10]
+    assert set(got) <= asked & set(bills)
+    for u in sorted(asked & set(bills))[:60]:
+        dots = {o: sum(own.get(b, 0) * n for b, n in bills[u].items()) for o, own in bills.items() if o != u}
+        want = sorted((-Fraction(d * d, squared[o]), o) for o, d in dots.items() if d)[:10]
         have = sorted(got[u])
-        assert [o for _, o, _ in have] == [o for _, o in want] or all(
-            math.isclose(a[2], b[0], rel_tol=1e-9) for a, b in zip(have, want)
-        )
-        assert len(have) == len(want)
+        assert [o for _, o, _ in have] == [o for _, o in want]
+        assert all(math.isclose(s * s * squared[u], -w) for (_, _, s), (w, _) in zip(have, want))
 
 
 def test_kmeans_is_a_fixed_point(spark, sf001):
