@@ -30,7 +30,8 @@ from orderlens.operators.graph import min_label_components
 from orderlens.sources.storage import ensure_checkpoint_dir
 
 LOWER = np.array([c | 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
-CLASS_RATIO = 1.5
+CLASS_RATIO = 1.2
+SHARED_PARTS = 3  # equal parts that any two similar large sets have
 BROADCAST_IDS = 2_000_000
 CELLS = 256
 CHECK_COST = 20  # a check of two sets against the cost of one key
@@ -82,7 +83,7 @@ class JoinKeys:
         """Parts for sets of one class, and how many may be empty in both without harm."""
         differing = self.differing(largest)
         spare = 3 + differing // 32
-        return differing + 1 + spare, spare
+        return differing + SHARED_PARTS + spare, spare
 
     @property
     def boundary(self) -> int:
@@ -272,12 +273,20 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     labels = min_label_components(nodes, links.toDF("src", "dst"))
 
     # What the heads left apart: members of one list in different groups.
-    grouped = lists.drop("n_keys").join(labels.toDF("set_id", "label"), "set_id")
+    set_sizes = named.groupBy("set_id").agg(F.max("n_shingles").alias("size"))
+    grouped = lists.join(labels.toDF("set_id", "label"), "set_id").join(set_sizes, "set_id")
     apart = grouped.groupBy("list").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
     rest = grouped.join(apart.select("list"), "list")
-    other = rest.select("list", F.col("set_id").alias("set_id_b"), F.col("label").alias("label_b"))
-    pairs = rest.join(other, "list").where("set_id < set_id_b AND label <> label_b")
-    pairs = pairs.select(F.col("set_id").alias("a"), F.col("set_id_b").alias("b")).distinct()
+    other = rest.select("list", *(F.col(c).alias(f"{c}_b") for c in ["set_id", "label", "size"]))
+    alike = f"100 * least(size, size_b) >= {percent} * greatest(size, size_b)"
+    pairs = rest.join(other, "list").where(f"set_id < set_id_b AND label <> label_b AND {alike}")
+    light = F.least("size", "size_b") <= keys.boundary
+    pairs = (
+        pairs.groupBy(F.col("set_id").alias("a"), F.col("set_id_b").alias("b"), light.alias("light"))
+        .agg(F.sum("n_keys").alias("n_keys"))
+        .where(f"light OR n_keys >= {SHARED_PARTS}")
+        .select("a", "b")
+    )
     tried = first_pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = _linked(pairs.join(tried, ["a", "b"], "left_anti").checkpoint(), sets, percent)
     labels = min_label_components(nodes, links.union(more).toDF("src", "dst"))
