@@ -9,7 +9,9 @@ fill whole parts of two otherwise different documents very rarely, so the lists
 The boundary is the largest size for which subsets cost less than parts and their checks.
 
 Groups of similar sets are not expanded into all pairs. The most typical member of a list is
-compared with the others first; only members that this leaves unconnected are paired up.
+compared with the others first. Only lists that this leaves in several groups are scanned again,
+now by single elements: sets list their rarest ones, among which similar sets share at least
+one, so neither a common passage nor the common part of loosely similar texts makes pairs.
 """
 
 from __future__ import annotations
@@ -31,7 +33,6 @@ from orderlens.sources.storage import ensure_checkpoint_dir
 
 LOWER = np.array([c | 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
 CLASS_RATIO = 1.2
-SHARED_PARTS = 3  # equal parts that any two similar large sets have
 BROADCAST_IDS = 2_000_000
 CELLS = 256
 CHECK_COST = 20  # a check of two sets against the cost of one key
@@ -83,7 +84,7 @@ class JoinKeys:
         """Parts for sets of one class, and how many may be empty in both without harm."""
         differing = self.differing(largest)
         spare = 3 + differing // 32
-        return differing + SHARED_PARTS + spare, spare
+        return differing + 1 + spare, spare
 
     @property
     def boundary(self) -> int:
@@ -241,6 +242,27 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.where(100 * shared >= percent * union).select("a", "b").checkpoint()
 
 
+def _rare_element_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of sets with different labels that may be similar, from ``set_id, label, hashes``.
+
+    With elements in one order, rare ones first, the first common element of two similar sets
+    stands near the beginning of both: nearer in the smaller one, which shares relatively more.
+    Its places also bound how many more elements can be common.
+    """
+    elements = sets.select("set_id", "label", F.size("hashes").alias("size"), F.explode("hashes").alias("hash"))
+    spread = elements.groupBy("hash").agg(F.count(F.lit(1)).alias("n"))
+    place = F.row_number().over(Window.partitionBy("set_id").orderBy("n", "hash"))
+    heads = elements.join(spread, "hash").withColumn("place", place)
+    heads = heads.where(f"n > 1 AND place <= {100 - percent} * size div 100 + 1").drop("n").checkpoint()
+    smaller = heads.where(f"place <= {100 - percent} * size div {100 + percent} + 1")
+    pairs = smaller.alias("s").join(heads.alias("l"), "hash").where(
+        f"""s.label <> l.label AND struct(s.size, s.set_id) < struct(l.size, l.set_id)
+        AND 100 * s.size >= {percent} * l.size
+        AND {100 + percent} * (1 + least(s.size - s.place, l.size - l.place)) >= {percent} * (s.size + l.size)"""
+    )
+    return pairs.select(F.col("s.set_id").alias("a"), F.col("l.set_id").alias("b")).distinct()
+
+
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -273,22 +295,11 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     labels = min_label_components(nodes, links.toDF("src", "dst"))
 
     # What the heads left apart: members of one list in different groups.
-    set_sizes = named.groupBy("set_id").agg(F.max("n_shingles").alias("size"))
-    grouped = lists.join(labels.toDF("set_id", "label"), "set_id").join(set_sizes, "set_id")
+    grouped = lists.join(labels.toDF("set_id", "label"), "set_id")
     apart = grouped.groupBy("list").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    rest = grouped.join(apart.select("list"), "list")
-    other = rest.select("list", *(F.col(c).alias(f"{c}_b") for c in ["set_id", "label", "size"]))
-    alike = f"100 * least(size, size_b) >= {percent} * greatest(size, size_b)"
-    pairs = rest.join(other, "list").where(f"set_id < set_id_b AND label <> label_b AND {alike}")
-    light = F.least("size", "size_b") <= keys.boundary
-    pairs = (
-        pairs.groupBy(F.col("set_id").alias("a"), F.col("set_id_b").alias("b"), light.alias("light"))
-        .agg(F.sum("n_keys").alias("n_keys"))
-        .where(f"light OR n_keys >= {SHARED_PARTS}")
-        .select("a", "b")
-    )
-    tried = first_pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = _linked(pairs.join(tried, ["a", "b"], "left_anti").checkpoint(), sets, percent)
+    rest = _only(grouped.select("list", "set_id", "label"), "list", apart.select("list")).select("set_id", "label").distinct()
+    unsettled = _only(sets.select("set_id", "hashes"), "set_id", rest.select("set_id")).dropDuplicates(["set_id"])
+    more = _linked(_rare_element_pairs(unsettled.join(rest, "set_id"), percent).checkpoint(), sets, percent)
     labels = min_label_components(nodes, links.union(more).toDF("src", "dst"))
 
     members = named.join(labels.toDF("set_id", "label"), "set_id", "left")

@@ -52,6 +52,23 @@ def test_similar_documents_equal_all_pairs(make_docs, n, percent):
     assert [got[i].component_id for i in range(len(texts))] == components(sets, percent)
 
 
+def test_loosely_similar_texts_of_one_origin(make_docs):
+    """Copies edited in several places: some pairs are similar, most are just too different."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(140)]
+    texts = []
+    for i in range(60):
+        copy = list(base)
+        for k in range(rng.randint(2, 4)):
+            copy[rng.randrange(140)] = f"x{i}-{k}"
+        texts.append(" ".join(copy))
+    texts += texts[:3]
+    got = {r.doc_id: r.component_id for r in ngram_join.similar_documents(make_docs(texts), 4, 85).collect()}
+    want = components([shingles(t, 4) for t in texts], 85)
+    assert [got[i] for i in range(len(texts))] == want
+    assert 1 < len(set(want)) < 60
+
+
 def test_no_documents_no_components(make_docs):
     assert ngram_join.similar_documents(make_docs([])).count() == 0
 
