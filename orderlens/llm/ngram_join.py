@@ -249,11 +249,12 @@ def _rare_element_pairs(sets: DataFrame, percent: int) -> DataFrame:
     stands near the beginning of both: nearer in the smaller one, which shares relatively more.
     Its places also bound how many more elements can be common.
     """
-    elements = sets.select("set_id", "label", F.size("hashes").alias("size"), F.explode("hashes").alias("hash"))
+    elements = sets.select("set_id", F.explode("hashes").alias("hash"))
     spread = elements.groupBy("hash").agg(F.count(F.lit(1)).alias("n"))
     place = F.row_number().over(Window.partitionBy("set_id").orderBy("n", "hash"))
-    heads = elements.join(spread, "hash").withColumn("place", place)
-    heads = heads.where(f"n > 1 AND place <= {100 - percent} * size div 100 + 1").drop("n").checkpoint()
+    heads = elements.join(spread, "hash").withColumn("place", place).where("n > 1")
+    heads = heads.join(sets.select("set_id", "label", F.size("hashes").alias("size")), "set_id")
+    heads = heads.where(f"place <= {100 - percent} * size div 100 + 1").drop("n").checkpoint()
     smaller = heads.where(f"place <= {100 - percent} * size div {100 + percent} + 1")
     pairs = smaller.alias("s").join(heads.alias("l"), "hash").where(
         f"""s.label <> l.label AND struct(s.size, s.set_id) < struct(l.size, l.set_id)
@@ -300,7 +301,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     rest = _only(grouped.select("list", "set_id", "label"), "list", apart.select("list")).select("set_id", "label").distinct()
     unsettled = _only(sets.select("set_id", "hashes"), "set_id", rest.select("set_id")).dropDuplicates(["set_id"])
     more = _linked(_rare_element_pairs(unsettled.join(rest, "set_id"), percent).checkpoint(), sets, percent)
-    labels = min_label_components(nodes, links.union(more).toDF("src", "dst"))
+    labels = min_label_components(labels, links.union(more).toDF("src", "dst"))
 
     members = named.join(labels.toDF("set_id", "label"), "set_id", "left")
     members = members.withColumn("label", F.coalesce("label", "set_id"))
