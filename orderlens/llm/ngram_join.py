@@ -27,13 +27,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.llm.joins import only_ids
 from orderlens.llm.text_batches import text_slices, words
 from orderlens.operators.graph import min_label_components
 from orderlens.sources.storage import ensure_checkpoint_dir
 
 LOWER = np.array([c | 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
 CLASS_RATIO = 1.2
-BROADCAST_IDS = 2_000_000
 CELLS = 256
 CHECK_COST = 20  # a check of two sets against the cost of one key
 
@@ -221,21 +221,15 @@ def _shared_lists(keyed: DataFrame) -> DataFrame:
     return named.where("size > 1").groupBy("list", "set_id").agg(F.count(F.lit(1)).alias("n_keys"))
 
 
-def _only(df: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-    """Rows whose id is among ``ids``; a short list of ids is sent to the rows instead of the other way round."""
-    wanted = ids.toDF(column).distinct().checkpoint()
-    return df.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted, column, "left_semi")
-
-
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` of sets whose similarity reaches the threshold, by counting shared hashes."""
-    cells = _only(sets.select("set_id", "cells"), "set_id", pairs.select("a").union(pairs.select("b")))
+    cells = only_ids(sets.select("set_id", "cells"), "set_id", pairs.select("a").union(pairs.select("b")))
     counted = pairs.join(cells.toDF("a", "cells_a"), "a").join(cells.toDF("b", "cells_b"), "b")
     # Cells whose counts differ show how many elements are not shared at least.
     unshared = F.expr("aggregate(zip_with(cells_a, cells_b, (x, y) -> abs(int(x) - int(y))), 0, (s, x) -> s + x)")
     total = F.expr("aggregate(cells_a, 0, (s, x) -> s + x) + aggregate(cells_b, 0, (s, x) -> s + x)")
     pairs = counted.where((100 + percent) * unshared <= (100 - percent) * total).select("a", "b").checkpoint()
-    hashes = _only(sets.select("set_id", "hashes"), "set_id", pairs.select("a").union(pairs.select("b")))
+    hashes = only_ids(sets.select("set_id", "hashes"), "set_id", pairs.select("a").union(pairs.select("b")))
     joined = pairs.join(hashes.toDF("a", "hashes_a"), "a").join(hashes.toDF("b", "hashes_b"), "b")
     shared = F.size(F.array_intersect("hashes_a", "hashes_b"))
     union = F.size("hashes_a") + F.size("hashes_b") - shared
@@ -288,7 +282,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
 
     involved = lists.select("set_id").distinct()
     holders = named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(involved, "set_id")
-    texts = _only(docs.select("doc_id", "text"), "doc_id", holders.select("doc_id"))
+    texts = only_ids(docs.select("doc_id", "text"), "doc_id", holders.select("doc_id"))
     sets = _named_sets(texts, n, with_hashes=True).select("set_id", "hashes", "cells").checkpoint()
     first_pairs = first_pairs.checkpoint()
     links = _linked(first_pairs, sets, percent)
@@ -298,8 +292,8 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     # What the heads left apart: members of one list in different groups.
     grouped = lists.join(labels.toDF("set_id", "label"), "set_id")
     apart = grouped.groupBy("list").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    rest = _only(grouped.select("list", "set_id", "label"), "list", apart.select("list")).select("set_id", "label").distinct()
-    unsettled = _only(sets.select("set_id", "hashes"), "set_id", rest.select("set_id")).dropDuplicates(["set_id"])
+    rest = only_ids(grouped.select("list", "set_id", "label"), "list", apart.select("list")).select("set_id", "label").distinct()
+    unsettled = only_ids(sets.select("set_id", "hashes"), "set_id", rest.select("set_id")).dropDuplicates(["set_id"])
     more = _linked(_rare_element_pairs(unsettled.join(rest, "set_id"), percent).checkpoint(), sets, percent)
     labels = min_label_components(labels, links.union(more).toDF("src", "dst"))
 
