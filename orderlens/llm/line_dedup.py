@@ -6,7 +6,7 @@ joined. Where the shared word stands and how long the sets are bound the overlap
 still reach, which settles most pairs before their words are compared.
 
 Many variants of one line would make many pairs. So each line is first compared with the
-earliest line that shares most of its rare words; only lines that this does not settle are
+earliest line that shares one of its rarest words; only lines that this does not settle are
 joined with all earlier ones.
 """
 
@@ -19,6 +19,7 @@ from orderlens.llm.joins import only_ids
 from orderlens.sources.storage import ensure_checkpoint_dir
 
 WORD_GROUPS = 1 << 16
+RAREST_WORDS = 3  # of each line, for the first comparison
 SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -117,20 +118,20 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
 
     about = ["line_id", "place", "size", "parity_0", "parity_1"]
-    listed = distinct.select(*about, F.posexplode("prefix").alias("position", "word"))
-    shared = listed.groupBy("word").count().where("count > 1").select("word")
-    listed = listed.join(shared, "word").checkpoint()
-
-    earliest = listed.groupBy("word").agg(F.min(F.struct("place", "position", *about[:1], *about[2:])).alias("e"))
-    met = earliest.select("word", "e.*").alias("a").join(listed.alias("b"), "word")
+    rarest = distinct.select(*about, F.posexplode(F.slice("prefix", 1, RAREST_WORDS)).alias("position", "word"))
+    earliest = rarest.groupBy("word").agg(F.min(F.struct("place", "position", *about[:1], *about[2:])).alias("e"))
+    met = earliest.select("word", "e.*").alias("a").join(rarest.alias("b"), "word")
     met = met.where((F.col("a.line_id") != F.col("b.line_id")) & _may_be_similar(percent))
     met = met.groupBy(F.col("a.line_id").alias("a"), F.col("b.line_id").alias("b")).count()
     closest = met.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b")
     settled = _similar(closest, lines, percent)
 
-    unsettled = listed.join(settled, "line_id", "left_anti")
-    pairs = listed.alias("a").join(unsettled.alias("b"), "word")
-    pairs = pairs.where((F.col("a.place") < F.col("b.place")) & _may_be_similar(percent))
+    # Both sides are the same table, settled lines included, so it is shuffled once.
+    marked = distinct.join(settled.withColumn("settled", F.lit(True)), "line_id", "left")
+    listed = marked.select(*about, "settled", F.posexplode("prefix").alias("position", "word"))
+    pairs = listed.alias("a").join(listed.alias("b"), "word").where(
+        F.col("b.settled").isNull() & (F.col("a.place") < F.col("b.place")) & _may_be_similar(percent)
+    )
     pairs = pairs.select(F.col("a.line_id").alias("a"), F.col("b.line_id").alias("b")).distinct()
     late = settled.union(_similar(pairs, lines, percent)).withColumn("late", F.lit(True))
 
