@@ -9,14 +9,20 @@ from pyspark.sql import functions as F
 
 from orderlens.sources.storage import ensure_checkpoint_dir
 
+SLACK = 1e-7
 
-def _nearest(features: Column, centers: list[list[float]]) -> Column:
-    """Index of the nearest center by squared Euclidean distance; the lowest index wins ties."""
-    dists = [
+
+def _distances(features: Column, centers: list[list[float]]) -> Column:
+    """Squared Euclidean distance to each center."""
+    return F.array(*[
         sum(((features[j] - F.lit(float(c[j]))) ** 2 for j in range(len(c))), F.lit(0.0))
         for c in centers
-    ]
-    arr = F.array(*dists)
+    ])
+
+
+def _nearest(features: Column, centers: list[list[float]]) -> Column:
+    """Index of the nearest center; the lowest index wins ties."""
+    arr = _distances(features, centers)
     return (F.array_position(arr, F.array_min(arr)) - 1).cast("int")
 
 
@@ -26,12 +32,12 @@ def kmeans_fixed_point(
     """Cluster ``points`` (``id``, ``features`` array<double> of length ``dims``) into ``k`` groups.
 
     MLlib's k-means|| chooses the start; Lloyd rounds then continue in DataFrame operations
-    until no point changes cluster, so every point ends nearest to the mean of its own
-    cluster. An emptied cluster restarts at the point farthest from its center.
+    until every point is nearest to the mean of its own cluster, up to a relative ``SLACK``:
+    points that lie between two centers can otherwise go back and forth for very many rounds. An emptied cluster restarts at the point farthest from its center.
 
     An assignment is a pure function of the stored points and the current centers, so it is
     never stored: each round is one aggregation over the checkpointed points that yields the
-    new means and how many points moved since the previous centers. Only the ``k`` centers
+    new means and how many points are nearer to another mean than to that of their cluster. Only the ``k`` centers
     travel to the driver, and a lost executor recomputes from the checkpoint.
     """
     ensure_checkpoint_dir(points.sparkSession)
@@ -47,7 +53,11 @@ def kmeans_fixed_point(
     previous = None
     while True:
         cluster = _nearest(F.col("features"), centers)
-        moved = F.lit(1) if previous is None else (cluster != _nearest(F.col("features"), previous)).cast("int")
+        moved = F.lit(1)
+        if previous is not None:
+            distances = _distances(F.col("features"), centers)
+            own = F.get(distances, _nearest(F.col("features"), previous))
+            moved = (own > F.array_min(distances) * (1 + SLACK)).cast("int")
         rows = (
             pts.select(F.col("features"), cluster.alias("cluster"), moved.alias("_moved"))
             .groupBy("cluster")
@@ -57,8 +67,7 @@ def kmeans_fixed_point(
             )
             .collect()
         )
-        # Unchanged since the previous centers: the current centers are the means of this
-        # very assignment, so it is a fixed point.
+        # The current centers are the means of the previous assignment, which holds under them.
         if previous is not None and sum(r["_moved"] for r in rows) == 0:
             break
         means: list[list[float]] = [[float("nan")] * dims for _ in range(k)]
@@ -66,7 +75,7 @@ def kmeans_fixed_point(
             means[r["cluster"]] = [float(r[f"_m{j}"]) for j in range(dims)]
         means = _refill_empty(pts.withColumn("cluster", cluster), means, k, dims)
         previous, centers = centers, means
-    return pts.withColumn("cluster", _nearest(F.col("features"), centers)).select("id", "cluster")
+    return pts.withColumn("cluster", _nearest(F.col("features"), previous)).select("id", "cluster")
 
 
 def _refill_empty(assigned: DataFrame, centers: list[list[float]], k: int, dims: int) -> list[list[float]]:

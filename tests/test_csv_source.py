@@ -16,3 +16,21 @@ def test_csv_with_doubled_quotes(spark, tmp_path):
     assert r.outlet == "Cafe, North"
     assert (r.sales_id, r.menu_id, r.quantity) == (10, 5, 2)
     assert dict(df.dtypes)["quantity"] == "bigint"
+
+
+def test_csv_without_positions_keeps_file_order(spark, tmp_path):
+    columns = [c for c in ORDER_LINE_COLUMNS if c not in ("row_order", "ingested_at")]
+    for part in range(2):
+        lines = [",".join(str(part * 5000 + i) if c == "sales_id" else "" for c in columns) for i in range(5000)]
+        (tmp_path / f"part-{part}.csv").write_text("\n".join([",".join(columns), *lines]) + "\n")
+    block_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        df = read_order_lines_csv(spark, str(tmp_path))
+        assert df.rdd.getNumPartitions() > 2
+        rows = df.select("row_order", "sales_id", "ingested_at").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    assert [r.sales_id for r in sorted(rows)] == list(range(10_000))
+    assert len({r.row_order for r in rows}) == 10_000
+    assert all(r.ingested_at for r in rows)

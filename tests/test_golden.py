@@ -111,3 +111,38 @@ def test_treatments(spark, t):
     got = {r.user_id: r.treatment for r in segments.assign_treatments(t.users, fx.treatment_rules(spark)).collect()}
     assert got == {"u1": "lifestyle voucher", "u2": "lifestyle voucher", "u3": "lifestyle voucher",
                    "u4": "discovery voucher", "u5": None}
+
+
+def test_column_summary_counts_values(spark):
+    df = spark.createDataFrame([(1, None), (2, "a")], "a int, b string")
+    assert sorted(map(tuple, profiling.column_summary(df).collect())) == [("a", "int", 2, 2), ("b", "string", 2, 1)]
+
+
+def test_clock_is_midnight_after_the_last_sale(t):
+    row = profiling.infer_as_of(t).first()
+    assert str(row.latest_date)[:10] == "2023-03-31"
+    assert str(row.as_of)[:19] == "2023-04-01 00:00:00"
+
+
+def test_label_vocabularies(t):
+    found = {(r.column_name, r.value): r.n_rows for r in profiling.label_vocabularies(t).collect()}
+    assert {v: n for (c, v), n in found.items() if c == "brand"} == {"A": 2, "B": 1}
+    assert {v: n for (c, v), n in found.items() if c == "menu_category_detail"} == {"MAIN": 1, "TEA & COFFEE": 1}
+    assert {v: n for (c, v), n in found.items() if c == "mall"} == {"North": 6, "South": 2}
+    assert {v: n for (c, v), n in found.items() if c == "user_tier_level"} == {"Gold": 3, "Basic": 1}
+
+
+def test_rates_in_long_form_and_their_segment_means(spark):
+    schema = "user_id string, user_tier_level string, user_gender string, freq_a double, freq_b double"
+    profiles = spark.createDataFrame([("u1", "Gold", "F", 1.0, None), ("u2", "Gold", "F", 2.0, 4.0)], schema)
+    long = segments.profile_rates_long(profiles, ["freq_a", "freq_b"])
+    assert {(r.user_id, r.rate_name): r.rate for r in long.collect()} == {
+        ("u1", "a"): 1.0, ("u1", "b"): 0.0, ("u2", "a"): 2.0, ("u2", "b"): 4.0
+    }
+    means = {r.rate_name: (r.n_users, r.mean_rate) for r in segments.segment_metric_by_facet(long).collect()}
+    assert means == {"a": (2, 1.5), "b": (2, 2.0)}
+
+
+def test_user_brand_matrix_counts_bills_by_their_first_line(t):
+    rows = {r.user_id: (r.A, r.B) for r in segments.user_brand_matrix(t).collect()}
+    assert rows == {"u1": (3, 0), "u2": (1, 1), "u3": (1, 0), "u5": (1, 0)}
