@@ -244,11 +244,19 @@ def _rare_element_pairs(sets: DataFrame, percent: int) -> DataFrame:
     Its places also bound how many more elements can be common.
     """
     elements = sets.select("set_id", F.explode("hashes").alias("hash"))
-    spread = elements.groupBy("hash").agg(F.count(F.lit(1)).alias("n"))
-    place = F.row_number().over(Window.partitionBy("set_id").orderBy("n", "hash"))
-    heads = elements.join(spread, "hash").withColumn("place", place).where("n > 1")
+    # A set holds an element once, so no element has more than a small share of these rows.
+    shared = elements.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("hash"))).where("n > 1")
+    of_set = Window.partitionBy("set_id")
+    heads = shared.select(
+        "set_id",
+        "hash",
+        F.row_number().over(of_set.orderBy("n", "hash")).alias("place"),
+        F.count(F.lit(1)).over(of_set).alias("n_shared"),
+    )
     heads = heads.join(sets.select("set_id", "label", F.size("hashes").alias("size")), "set_id")
-    heads = heads.where(f"place <= {100 - percent} * size div 100 + 1").drop("n").checkpoint()
+    # Elements that no other set holds come first in the order.
+    heads = heads.withColumn("place", F.expr("place + size - n_shared")).drop("n_shared")
+    heads = heads.where(f"place <= {100 - percent} * size div 100 + 1").checkpoint()
     smaller = heads.where(f"place <= {100 - percent} * size div {100 + percent} + 1")
     pairs = smaller.alias("s").join(heads.alias("l"), "hash").where(
         f"""s.label <> l.label AND struct(s.size, s.set_id) < struct(l.size, l.set_id)
