@@ -243,7 +243,7 @@ def _rare_element_pairs(sets: DataFrame, percent: int) -> DataFrame:
     stands near the beginning of both: nearer in the smaller one, which shares relatively more.
     Its places also bound how many more elements can be common.
     """
-    elements = sets.select("set_id", F.explode("hashes").alias("hash"))
+    elements = sets.select("set_id", F.explode("hashes").alias("hash")).repartition("hash").distinct()
     # A set holds an element once, so no element has more than a small share of these rows.
     shared = elements.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("hash"))).where("n > 1")
     of_set = Window.partitionBy("set_id")
@@ -253,7 +253,7 @@ def _rare_element_pairs(sets: DataFrame, percent: int) -> DataFrame:
         F.row_number().over(of_set.orderBy("n", "hash")).alias("place"),
         F.count(F.lit(1)).over(of_set).alias("n_shared"),
     )
-    heads = heads.join(sets.select("set_id", "label", F.size("hashes").alias("size")), "set_id")
+    heads = heads.join(sets.select("set_id", "label", F.size("hashes").alias("size")).distinct(), "set_id")
     # Elements that no other set holds come first in the order.
     heads = heads.withColumn("place", F.expr("place + size - n_shared")).drop("n_shared")
     heads = heads.where(f"place <= {100 - percent} * size div 100 + 1").checkpoint()
@@ -301,7 +301,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     grouped = lists.join(labels.toDF("set_id", "label"), "set_id")
     apart = grouped.groupBy("list").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
     rest = only_ids(grouped.select("list", "set_id", "label"), "list", apart.select("list")).select("set_id", "label").distinct()
-    unsettled = only_ids(sets.select("set_id", "hashes"), "set_id", rest.select("set_id")).dropDuplicates(["set_id"])
+    unsettled = only_ids(sets.select("set_id", "hashes"), "set_id", rest.select("set_id"))
     more = _linked(_rare_element_pairs(unsettled.join(rest, "set_id"), percent).checkpoint(), sets, percent)
     labels = min_label_components(labels, links.union(more).toDF("src", "dst"))
 
