@@ -33,7 +33,7 @@ from orderlens.operators.graph import min_label_components
 from orderlens.sources.storage import ensure_checkpoint_dir
 
 LOWER = np.array([c | 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
-CLASS_RATIO = 1.2
+LEAST_CLASS_RATIO = 1.2
 CELLS = 256
 CHECK_COST = 20  # a check of two sets against the cost of one key
 
@@ -106,12 +106,16 @@ class JoinKeys:
         return found
 
     def classes(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Class of each heavy size, and the largest size of each class."""
+        """Class of each heavy size, and the largest size of each class.
+
+        Classes are so wide that two similar sets are in the same or in neighbouring ones.
+        """
+        ratio = max(LEAST_CLASS_RATIO, 100 / self.percent)
         limits, top = [], self.boundary
         while not limits or limits[-1] < sizes.max(initial=1):
-            top = int(top * CLASS_RATIO) + 1
+            top = int(top * ratio) + 1
             limits.append(top)
-        return np.searchsorted(limits, sizes), np.array(limits + [int(top * CLASS_RATIO) + 1])
+        return np.searchsorted(limits, sizes), np.array(limits + [int(top * ratio) + 1])
 
     def heavy(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Set and key of every part of the large sets, from all sets' hashes end to end.

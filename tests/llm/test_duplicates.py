@@ -52,6 +52,17 @@ def test_similar_documents_equal_all_pairs(make_docs, n, percent):
     assert [got[i].component_id for i in range(len(texts))] == components(sets, percent)
 
 
+def test_texts_with_much_appended_equal_all_pairs(make_docs):
+    """The sizes of two similar sets differ as much as the threshold allows."""
+    texts = []
+    for size in [33, 40, 57, 69, 83, 100, 121, 146, 300]:
+        for more in [0, size * 23 // 100, size // 4 + 2]:
+            texts.append(" ".join(f"w{size}-{i}" for i in range(size + 4 + more)))
+    got = {r.doc_id: r.component_id for r in ngram_join.similar_documents(make_docs(texts), 5, 80).collect()}
+    want = components([shingles(t, 5) for t in texts], 80)
+    assert [got[i] for i in range(len(texts))] == want
+
+
 def test_loosely_similar_texts_of_one_origin(make_docs):
     """Copies edited in several places: some pairs are similar, most are just too different."""
     rng = random.Random(8)
