@@ -2,8 +2,8 @@
 
 Text that repeats a notice compresses much better once the compressor knows the notice. Blocks
 that use license words are compressed with every notice as a raw zstandard dictionary, and the
-notices are ranked by the bytes they save. The best is confirmed by comparing the wording: the
-block must hold the notice but for a few words, and all words that tell licenses apart.
+notices are ranked by the bytes they save. In this order they are compared with the wording, until
+the block holds one but for a few words, and with all words that tell licenses apart.
 """
 
 from __future__ import annotations
@@ -82,7 +82,7 @@ def _wording(text: str) -> list[str]:
 
 
 @functools.lru_cache(maxsize=10_000)
-def match_block(block: str, tried: int = 4) -> tuple[str, int, str] | None:
+def match_block(block: str) -> tuple[str, int, str] | None:
     """The license that a block of text grants, the bytes its notice saves, and the differences.
 
     Differences are the notice's missing words (``-``) and words in their place (``+``); text
@@ -93,7 +93,7 @@ def match_block(block: str, tried: int = 4) -> tuple[str, int, str] | None:
     plain = len(alone.compress(data))
     saved = [plain - len(c.compress(data)) for c in with_notice]
     held = _wording(block)
-    for i in sorted(range(len(NOTICES)), key=lambda i: (-saved[i], i))[:tried]:
+    for i in sorted(range(len(NOTICES)), key=lambda i: (-saved[i], i)):
         name, notice = NOTICES[i]
         asked = _wording(notice)
         steps = [s for s in difflib.SequenceMatcher(None, asked, held, autojunk=False).get_opcodes()]

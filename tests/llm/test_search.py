@@ -36,3 +36,16 @@ def test_license_notices_are_told_apart(make_docs):
     place = licenses.find_licenses(make_docs(texts[2:3])).first()
     assert texts[2][place.start : place.end] == "Licensed under CC BY-NC 4.0."
     assert licenses.find_licenses(make_docs([])).count() == 0
+
+
+def test_common_license_statements_are_found():
+    """The openings are those of other notices, which save more bytes than the right one."""
+    statements = {
+        "This work is licensed under CC BY 4.0.": "CC-BY-4.0",
+        "This work is licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "This work is licensed under the MIT license.": "MIT",
+        "This project is licensed under the MIT License.": "MIT",
+    }
+    assert {text: [found[0] for found in licenses.notices_in(text)] for text in statements} == {
+        text: [name] for text, name in statements.items()
+    }
