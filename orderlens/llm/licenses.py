@@ -1,15 +1,17 @@
 """License notices in documents, found by compressing text with each notice as dictionary.
 
-Text that repeats a notice compresses much better once the compressor knows the notice. Blocks
-that use license words are compressed with every notice as a raw zstandard dictionary, and the
+Text that repeats a notice compresses much better once the compressor knows the notice. The wording
+around license words is compressed with each notice as a raw zstandard dictionary, and the
 notices are ranked by the bytes they save. In this order they are compared with the wording, until
 the block holds one but for a few words, and with all words that tell licenses apart.
 """
 
 from __future__ import annotations
 
+import bisect
 import difflib
 import functools
+import math
 import re
 from collections.abc import Iterable, Iterator
 
@@ -64,76 +66,114 @@ TELLING = re.compile(
     r"|noderivatives|commercial|deal|distribute|redistribution|unencumbered|not)$"
 )
 MAX_DIFFERENT = 0.2
-_SENTENCE = re.compile(r"\S[^\n]*?(?:[.;!?](?=\s)|$)", re.MULTILINE)
+_ASKED = re.compile(LICENSE_WORDS)
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 
 
+def _wording(text: str) -> list[str]:
+    return [w.lower().replace("licence", "license") for w in _WORD.findall(text)]
+
+
+_WORDINGS = [_wording(text) for _, text in NOTICES]
+_NEEDED = [{w for w in asked if TELLING.search(w) or w == "license"} for asked in _WORDINGS]
+#: Words on each side of a license word that may belong to the same notice.
+_REACH = math.ceil(max(map(len, _WORDINGS)) * (1 + MAX_DIFFERENT))
+
+
 @functools.cache
 def _compressors() -> tuple[zstandard.ZstdCompressor, list[zstandard.ZstdCompressor]]:
-    def with_notice(text: str) -> zstandard.ZstdCompressor:
-        known = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    def with_notice(asked: list[str]) -> zstandard.ZstdCompressor:
+        known = zstandard.ZstdCompressionDict(" ".join(asked).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         return zstandard.ZstdCompressor(level=19, dict_data=known)
 
-    return zstandard.ZstdCompressor(level=19), [with_notice(text) for _, text in NOTICES]
-
-
-def _wording(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
+    return zstandard.ZstdCompressor(level=19), [with_notice(asked) for asked in _WORDINGS]
+
+
+def _compared(asked: list[str], held: list[str]) -> tuple[int, int, str] | None:
+    """Where ``held`` has the notice ``asked``, from its first to behind its last word, and the differences."""
+    allowed = int(MAX_DIFFERENT * len(asked))
+    # So many words in a row are the same at least, if no more than the allowed ones differ.
+    least = -(-(len(asked) - allowed) // (allowed + 1))
+    ranges = [(0, len(held))]
+    matcher = difflib.SequenceMatcher(None, asked, held, autojunk=False)
+    while ranges:
+        low, high = ranges.pop()
+        a, b, size = matcher.find_longest_match(0, len(asked), low, high)
+        if size < least:
+            continue
+        ranges += [(b + size, high), (low, b)]
+        start = max(0, b - a - allowed)
+        near = held[start : b - a + len(asked) + allowed]
+        missing, extra, different = [], [], 0
+        steps = difflib.SequenceMatcher(None, asked, near, autojunk=False).get_opcodes()
+        same = [s for s in steps if s[0] == "equal"]
+        for tag, i, j, k, m in steps:
+            if tag == "equal":
+                continue
+            # Before and after the notice, only words in the place of missing ones count.
+            if i == 0:
+                k = max(k, m - j)
+            elif j == len(asked):
+                m = min(m, k + j - i)
+            missing += asked[i:j]
+            extra += near[k:m]
+            different += max(j - i, m - k)
+        if different <= allowed and "license" not in missing and not any(TELLING.search(w) for w in missing + extra):
+            differences = " ".join([*(f"-{w}" for w in missing), *(f"+{w}" for w in extra)])
+            return start + same[0][3], start + same[-1][4], differences
+    return None
 
 
 @functools.lru_cache(maxsize=10_000)
-def match_block(block: str) -> tuple[str, int, str] | None:
-    """The license that a block of text grants, the bytes its notice saves, and the differences.
+def match_block(block: str) -> tuple[str, int, str, int, int] | None:
+    """The license that a block of words grants, the bytes its notice saves, the differences, and its place.
 
     Differences are the notice's missing words (``-``) and words in their place (``+``); text
-    before and after the notice doesn't count.
+    before and after the notice doesn't count. The place is that of its first word and the one
+    behind its last.
     """
+    held = block.split(" ")
+    present = set(held)
+    possible = [i for i, needed in enumerate(_NEEDED) if needed <= present]
+    if not possible:
+        return None
     alone, with_notice = _compressors()
     data = block.encode()
     plain = len(alone.compress(data))
-    saved = [plain - len(c.compress(data)) for c in with_notice]
-    held = _wording(block)
-    for i in sorted(range(len(NOTICES)), key=lambda i: (-saved[i], i)):
-        name, notice = NOTICES[i]
-        asked = _wording(notice)
-        steps = [s for s in difflib.SequenceMatcher(None, asked, held, autojunk=False).get_opcodes()]
-        inner = [s for s in steps if s[0] != "equal" and not (s[0] == "insert" and s[1] in (0, len(asked)))]
-        missing = [w for _, a, b, _, _ in inner for w in asked[a:b]]
-        extra = [w for tag, _, _, a, b in inner for w in (held[a:b] if b - a <= 3 or tag == "insert" else [])]
-        if (
-            saved[i] > 0
-            and len(missing) + len(extra) <= MAX_DIFFERENT * len(asked)
-            and not any(TELLING.search(w) for w in missing + extra)
-        ):
-            return name, saved[i], " ".join([*(f"-{w}" for w in missing), *(f"+{w}" for w in extra)])
+    saved = {i: plain - len(with_notice[i].compress(data)) for i in possible}
+    for i in sorted(possible, key=lambda i: (-saved[i], i)):
+        if saved[i] > 0 and (found := _compared(_WORDINGS[i], held)):
+            return NOTICES[i][0], saved[i], found[2], found[0], found[1]
     return None
 
 
 def notices_in(text: str) -> Iterator[tuple[str, int, int, int, str]]:
     """License, start, end, bytes saved and differences of each notice in a text.
 
-    A block is a run of sentences that each use license words; if a run as a whole holds no
-    notice, its sentences are tried one by one.
+    Notices may run over several lines, with comment signs between them. A block holds the words
+    around license words as far as a notice can reach; what stands before and after a notice
+    is searched for more.
     """
-    run: list[tuple[int, int]] = []
-    asked = re.compile(LICENSE_WORDS)
-
-    def settle() -> Iterator[tuple[str, int, int, int, str]]:
-        for a, b in run:
-            if found := match_block(text[a:b]):
-                yield found[0], a, b, found[1], found[2]
-        if len(run) > 1 and not any(match_block(text[a:b]) for a, b in run):
-            a, b = run[0][0], run[-1][1]
-            if found := match_block(text[a:b]):
-                yield found[0], a, b, found[1], found[2]
-
-    for sentence in _SENTENCE.finditer(text):
-        if asked.search(sentence.group()):
-            run.append(sentence.span())
-        elif run:
-            yield from settle()
-            run = []
-    yield from settle()
+    places = [m.span() for m in _WORD.finditer(text)]
+    starts = [a for a, _ in places]
+    blocks: list[list[int]] = []
+    for asked in _ASKED.finditer(text):
+        at = bisect.bisect_right(starts, asked.start())
+        low, high = max(0, at - _REACH), min(len(places), at + _REACH)
+        if blocks and low <= blocks[-1][1]:
+            blocks[-1][1] = high
+        else:
+            blocks.append([low, high])
+    while blocks:
+        low, high = blocks.pop(0)
+        if low == high:
+            continue
+        found = match_block(" ".join(_wording(text[starts[low] : places[high - 1][1]])))
+        if found:
+            name, saved, differences, first, behind = found
+            end = places[low + behind - 1][1]
+            yield name, starts[low + first], end + (text[end : end + 1] in set(".;!?")), saved, differences
+            blocks[:0] = [[low, low + first], [low + behind, high]]
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:

@@ -49,3 +49,27 @@ def test_common_license_statements_are_found():
     assert {text: [found[0] for found in licenses.notices_in(text)] for text in statements} == {
         text: [name] for text, name in statements.items()
     }
+
+
+def test_notices_wrapped_over_lines_are_found():
+    wrapped = {
+        "MIT": """
+/*
+ * Copyright (c) 2020 Some One
+ *
+ * Permission is hereby granted, free of charge, to any person obtaining a copy
+ * of this software and associated documentation files (the "Software"), to deal
+ * in the Software without restriction, including without limitation the rights
+ */""",
+        "BSD-3-Clause": """
+# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are
+# met:""",
+        "ISC": """
+// Permission to use, copy, modify, and/or distribute this software for any
+// purpose with or without fee is hereby granted, provided that the above""",
+    }
+    for name, text in wrapped.items():
+        assert [found[0] for found in licenses.notices_in(text)] == [name]
+    together = "word " * 500 + "".join(wrapped.values()) + "\nLicensed under CC BY 4.0\nReleased under the MIT License"
+    assert sorted(found[0] for found in licenses.notices_in(together)) == sorted([*wrapped, "CC-BY-4.0", "MIT"])
