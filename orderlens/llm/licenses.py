@@ -22,8 +22,35 @@ from pyspark.sql import DataFrame
 
 from orderlens.llm.text_batches import filled, text_slices
 
-#: Notices by SPDX identifier: short statements and the opening words of the license texts.
+_GNU = [
+    ("GPL-2.0", "General", "2"),
+    ("GPL-3.0", "General", "3"),
+    ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "Lesser General", "3"),
+    ("AGPL-3.0", "Affero General", "3"),
+]
+_GNU_TERMS = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
+#: The forms in which source files name a GNU license, with and without later versions.
+_GNU_FORMS = [
+    "This work is licensed under the GNU {} Public License, version {}.",
+    _GNU_TERMS + " {} Public License as published by the Free Software Foundation, either version {} of the License, or "
+    "(at your option) any later version.",
+    _GNU_TERMS + " {} Public License as published by the Free Software Foundation, version {}.",
+    _GNU_TERMS + " {} Public License, version {}, as published by the Free Software Foundation.",
+]
+_CREATIVE_COMMONS = [
+    ("CC-BY-4.0", "Attribution"),
+    ("CC-BY-SA-4.0", "Attribution-ShareAlike"),
+    ("CC-BY-NC-4.0", "Attribution-NonCommercial"),
+    ("CC-BY-NC-SA-4.0", "Attribution-NonCommercial-ShareAlike"),
+]
+#: Notices by SPDX identifier: short statements, standard headers and the opening words of the license texts.
 NOTICES = [
+    *((name, form.format(kind, version)) for name, kind, version in _GNU for form in _GNU_FORMS),
+    *(
+        (name, f"This work is licensed under a Creative Commons {kind} 4.0 International License.")
+        for name, kind in _CREATIVE_COMMONS
+    ),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT license."),
     (
@@ -37,15 +64,10 @@ NOTICES = [
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance "
         "with the License.",
     ),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     (
         "BSD-3-Clause",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
@@ -71,7 +93,9 @@ _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 
 
 def _wording(text: str) -> list[str]:
-    return [w.lower().replace("licence", "license") for w in _WORD.findall(text)]
+    """Words in lower case; spellings of one word or version number become the same."""
+    lower = (w.lower().removesuffix(".0") for w in _WORD.findall(text))
+    return ["version" if w == "v" else w.replace("licence", "license") for w in lower]
 
 
 _WORDINGS = [_wording(text) for _, text in NOTICES]

@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -73,3 +75,46 @@ def test_notices_wrapped_over_lines_are_found():
         assert [found[0] for found in licenses.notices_in(text)] == [name]
     together = "word " * 500 + "".join(wrapped.values()) + "\nLicensed under CC BY 4.0\nReleased under the MIT License"
     assert sorted(found[0] for found in licenses.notices_in(together)) == sorted([*wrapped, "CC-BY-4.0", "MIT"])
+
+
+def test_standard_headers_are_told_apart():
+    gnu = """
+ * This {} is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU {} Public
+ * License as published by the Free Software Foundation; either
+ * version {} of the License, or (at your option) any later version.
+ *
+ * This {} is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU {} Public License for more details."""
+    headers = [
+        ("GPL-2.0", gnu.format("program", "General", "2", "program", "General")),
+        ("GPL-3.0", gnu.format("program", "General", "3", "program", "General")),
+        ("LGPL-2.1", gnu.format("library", "Lesser General", "2.1", "library", "Lesser General")),
+        ("LGPL-3.0", gnu.format("library", "Lesser General", "3", "library", "Lesser General")),
+        ("AGPL-3.0", gnu.format("program", "Affero General", "3", "program", "Affero General")),
+        (
+            "GPL-2.0",
+            "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General "
+            "Public License version 2 as\npublished by the Free Software Foundation.",
+        ),
+        (
+            "MPL-2.0",
+            "This Source Code Form is subject to the terms of the Mozilla Public\n"
+            "License, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one",
+        ),
+        (
+            "Apache-2.0",
+            'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in '
+            "compliance with the License.\nYou may obtain a copy of the License at",
+        ),
+        (
+            "CC-BY-NC-SA-4.0",
+            "This work is licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International "
+            "License. To view a copy of this license, visit",
+        ),
+        ("Unlicense", "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy"),
+    ]
+    assert [[found[0] for found in licenses.notices_in(text)] for _, text in headers] == [[name] for name, _ in headers]
+    assert all(re.search(licenses.LICENSE_WORDS, notice) for _, notice in licenses.NOTICES)
