@@ -53,6 +53,17 @@ def test_planted_tastes_are_learned(spark):
     assert err < 0.5
 
 
+def test_model_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    rows = [(i, i % 7, rng.normal(size=2).tolist(), rng.normal(size=3).tolist(), float(i % 5)) for i in range(200)]
+    df = spark.createDataFrame(rows, "user_id long, menu_id long, user_vec array<double>, item_vec array<double>, label double")
+    models = []
+    for cores in (2, 5):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        models.append(TwoTowerRegressor(widths=(4, 2), epochs=2, local_epochs=1).fit(df))
+    assert all(np.allclose(models[0].params[k], models[1].params[k]) for k in models[0].params)
+
+
 def test_model_save_and_load(spark, tmp_path):
     p = towers.init_params(2, 3, (4, 2), seed=5)
     from orderlens.model.estimator import InputScaling
