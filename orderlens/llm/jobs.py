@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import byte_bpe, exact_dedup, licenses, line_dedup, ngram_join, packing, pii, quality, topk_search, toxicity
+from orderlens.llm import (
+    byte_bpe,
+    exact_dedup,
+    licenses,
+    line_dedup,
+    ngram_join,
+    packing,
+    pii,
+    quality,
+    quality_rules,
+    token_alignment,
+    topk_search,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +87,25 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier line of the corpus."""
     return line_dedup.drop_repeated_lines(_table(spark, folder, "documents"))
+
+
+def rule_based_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document, and whether it passes the length and repetition rules and all others."""
+    base = F.array(*(F.lit(rule.name) for rule in quality_rules.LENGTH_AND_REPETITION))
+    return quality_rules.apply_rules(_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        F.arrays_overlap("failed", base).alias("base_failed"),
+        (F.size("failed") == 0).alias("kept"),
+        "failed",
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer line up in every document."""
+    paths = token_alignment.default_tokenizer_paths()
+    return token_alignment.align_documents(_table(spark, folder, "documents"), *paths)[0]
