@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.sources.csv_records import MissingColumnsError, read_csv_records
+
 ORDER_LINES_SCHEMA = T.StructType(
     [
         T.StructField("row_order", T.LongType()),
@@ -37,12 +39,6 @@ ID_COLUMNS = ["user_id", "menu_id", "sales_id"]
 # Columns that together describe a line; two lines equal on these are copies of one another.
 CONTENT_COLUMNS = [c for c in ORDER_LINE_COLUMNS if c not in ("row_order", "ingested_at")]
 
-_PLACE_BITS = 33  # of a generated row id, the bits that count rows within a task
-
-
-class MissingColumnsError(ValueError):
-    """Raised when an input lacks columns that the declared schema requires."""
-
 
 def conform(df: DataFrame, schema: T.StructType = ORDER_LINES_SCHEMA) -> DataFrame:
     """Check that every declared column exists, then select and cast them in declared order.
@@ -62,28 +58,14 @@ def read_order_lines(spark: SparkSession, path: str) -> DataFrame:
     return conform(spark.read.parquet(path))
 
 
-def read_order_lines_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read order lines from CSV with a header; doubled quotes inside fields are unescaped.
+def read_order_lines_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read order lines from CSV files with headers, which may hold line breaks inside quotes.
 
-    Every field is read as text and cast by name. A file without ``row_order`` gets it from the
-    lines' places, files in the order of their paths: numbers rise with the place but have gaps.
-    A file without ``ingested_at`` gets its own modification time. ``multi_line`` allows line
-    breaks inside quoted fields, at the price of one task per file.
+    Every field is read as text and cast by name. Without a ``row_order`` column, a line's number is
+    its place in the whole export, from 1 and without gaps. Without ``ingested_at``, a line has its
+    file's modification time.
     """
-    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line).csv(path)
-    columns = raw.columns
-    if "ingested_at" not in columns:
-        raw = raw.select("*", F.col("_metadata.file_modification_time").alias("ingested_at"))
-    if "row_order" not in columns:
-        raw = _with_row_order(raw)
-    return conform(raw)
-
-
-def _with_row_order(raw: DataFrame) -> DataFrame:
-    """Number lines by file block, then by place in the task that reads the block."""
-    block = [F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_start")]
-    # One row per block of a file, so a single task can number them.
-    blocks = raw.select(*block).distinct().withColumn("_block", F.row_number().over(Window.orderBy("_path", "_start")))
-    place = F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1)
-    placed = raw.select("*", *block, place.alias("_place")).join(blocks, ["_path", "_start"])
-    return placed.withColumn("row_order", F.shiftleft(F.col("_block").cast("long"), _PLACE_BITS) + F.col("_place"))
+    filled = {"row_order": "position", "ingested_at": "modified"}
+    records = read_csv_records(spark, path, [c for c in ORDER_LINE_COLUMNS if c not in filled], list(filled))
+    own = {c: F.coalesce(F.col(c).cast(ORDER_LINES_SCHEMA[c].dataType), F.col(place)) for c, place in filled.items()}
+    return conform(records.withColumns(own))
