@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from orderlens.config import DEFAULT_AS_OF, as_of_micros
 from orderlens.model.estimator import TwoTowerRegressor
 from orderlens.plans import (
+    backtest,
     cadence,
+    campaign,
     encoding,
     export,
     ingest,
@@ -327,6 +329,17 @@ def recommend_excluding_disliked(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.recommend_excluding_disliked(src.saved_scores, t.items, signed)
 
 
+def item_family_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    src, t = load(spark, folder)
+    families = items.group_similar_items(t.items, items.item_name_distances(t.items), min_size=1)
+    return recommend.recommend_one_per_family(src.saved_scores, t.items, families)
+
+
+def plan_voucher_campaign(spark: SparkSession, folder: str) -> DataFrame:
+    src, t = load(spark, folder)
+    return campaign.plan_voucher_campaign(t, segments.assign_treatments(t.users, src.treatment_rules), src.saved_scores)
+
+
 def answer_rec_requests(spark: SparkSession, folder: str) -> DataFrame:
     src, t = load(spark, folder)
     return recommend.answer_rec_requests(src.rec_requests, src.saved_scores, t.items)
@@ -357,19 +370,12 @@ def training_examples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_split(spark: SparkSession, folder: str) -> DataFrame:
-    data = recommender.recommender_data(load(spark, folder)[1])
-    return data.examples.select("user_id", "menu_id", "split")
+    return recommender.recommender_data(load(spark, folder)[1]).rated.select("user_id", "menu_id", "split")
 
 
 def _fingerprint(src: InputFolder) -> str:
-    return recommender.input_fingerprint(
-        {
-            "order_lines": src.order_lines,
-            "tier_levels": src.tier_levels,
-            "detail_map": src.detail_map,
-            "exclusions": src.exclusions,
-        }
-    )
+    tables = ("order_lines", "tier_levels", "detail_map", "exclusions")
+    return recommender.input_fingerprint(src.spark, {name: src.path(name) for name in tables})
 
 
 def _model(spark: SparkSession, folder: str, estimator: TwoTowerRegressor | None = None):
@@ -402,9 +408,10 @@ def build_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recommend_from_model(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    """Each member's ``n`` best items by the model's own stored positive predictions."""
+    """Each member's ``n`` best items by the stored model's own positive ratings."""
     _, t = load(spark, folder)
-    return recommend.recommend_top_n(build_predictions(spark, folder), t.items, n)
+    _, manifest = _model(spark, folder)
+    return recommend.describe_items(recommender.best_items_per_member(spark, manifest, n), t.items)
 
 
 def recommend_for_member(spark: SparkSession, folder: str, user_id: str | None = None, n: int = 10) -> DataFrame:
@@ -416,3 +423,12 @@ def recommend_for_member(spark: SparkSession, folder: str, user_id: str | None =
     path = fresh_folder(spark, "scores_by_member")
     recommend.store_scores_by_member(src.saved_scores, path)
     return recommend.recommend_for_member(spark.read.parquet(path), t.items, user_id, n)
+
+
+def backtest_recommender(spark: SparkSession, folder: str, cutoff: str = "2023-03-01T00:00:00+00:00") -> DataFrame:
+    """Train as of ``cutoff`` and compare each member's ten best items with later purchases."""
+    src = InputFolder(spark, folder)
+    past, later = backtest.split_by_sale(ingest.accepted_lines(src.order_lines), as_of_micros(cutoff))
+    rules = (lambda: src.tier_levels), (lambda: src.detail_map), (lambda: src.exclusions)
+    t = normalize.Normalized(past, *rules, as_of_micros(cutoff))
+    return backtest.backtest_recommender(spark, t, later, _fingerprint(src), store_for(spark, "backtest", folder))

@@ -98,53 +98,3 @@ def _score_block(
     return pd.DataFrame(
         {"query_id": np.concatenate(out_q), "candidate_id": np.concatenate(out_c), "score": np.concatenate(out_s)}
     )
-
-
-def blocked_scores(
-    left: DataFrame,
-    right: DataFrame,
-    left_id: str,
-    right_id: str,
-    left_block: int = 4096,
-    right_block: int = 8192,
-    min_score: float | None = None,
-) -> DataFrame:
-    """Dot product of every left vector with every right vector, in bounded blocks.
-
-    Both inputs have an id column and ``vec`` (array<double>). When ``min_score`` is set
-    only scores strictly above it (and never NaN) are emitted. Returns
-    ``left_id, right_id, rating``. Used to score all member and item pairs; each task holds
-    one block of each side.
-    """
-    lid_type = dict(left.dtypes)[left_id]
-    rid_type = dict(right.dtypes)[right_id]
-    lq = left.select(F.col(left_id).alias("id"), "vec")
-    rq = right.select(F.col(right_id).alias("id"), "vec")
-    q, q_blocks = _with_block(lq, "id", left_block, "_qb")
-    c, c_blocks = _with_block(rq, "id", right_block, "_cb")
-    q_rep = q.withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(c_blocks - 1)))).select(
-        "_qb", "_cb", F.col("id").alias("qid"), F.col("vec").alias("qvec")
-    )
-    c_rep = c.withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1)))).select(
-        "_qb", "_cb", F.col("id").alias("cid"), F.col("vec").alias("cvec")
-    )
-
-    def score(key, qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
-        if qpdf.empty or cpdf.empty:
-            return pd.DataFrame({"l": qpdf["qid"].iloc[:0], "r": cpdf["cid"].iloc[:0], "rating": np.zeros(0)})
-        qm = np.vstack(qpdf["qvec"].to_numpy()).astype(np.float64)
-        cm = np.vstack(cpdf["cvec"].to_numpy()).astype(np.float64)
-        scores = qm @ cm.T
-        if min_score is None:
-            qi, ci = np.indices(scores.shape)
-            qi, ci = qi.ravel(), ci.ravel()
-        else:
-            qi, ci = np.nonzero(scores > min_score)
-        return pd.DataFrame(
-            {"l": qpdf["qid"].to_numpy()[qi], "r": cpdf["cid"].to_numpy()[ci], "rating": scores[qi, ci]}
-        )
-
-    out = q_rep.groupBy("_qb", "_cb").cogroup(c_rep.groupBy("_qb", "_cb")).applyInPandas(
-        score, f"l {lid_type}, r {rid_type}, rating double"
-    )
-    return out.select(F.col("l").alias(left_id), F.col("r").alias(right_id), "rating")

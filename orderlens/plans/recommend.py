@@ -30,10 +30,33 @@ def recommend_top_n(scores: DataFrame, items: DataFrame, n: int = 10) -> DataFra
 
     Ranking comes before the catalogue filter, so ranks may have gaps.
     """
-    return rank_scores(positive_scores(scores), n).join(
-        items.select("menu_id", "menu_name", "brand", "menu_category", "menu_category_detail"), "menu_id"
-    ).select(
-        "user_id", "rank", "menu_id", "rating", "menu_name", "brand", "menu_category", "menu_category_detail"
+    return describe_items(rank_scores(positive_scores(scores), n), items)
+
+
+def describe_items(ranked: DataFrame, items: DataFrame) -> DataFrame:
+    """Ranked items of the catalogue with their details; others are left out."""
+    details = ["menu_name", "brand", "menu_category", "menu_category_detail"]
+    return ranked.join(items.select("menu_id", *details), "menu_id").select(
+        "user_id", "rank", "menu_id", "rating", *details
+    )
+
+
+def recommend_one_per_family(scores: DataFrame, items: DataFrame, families: DataFrame, n: int = 10) -> DataFrame:
+    """Each member's ``n`` best positive scores with one item per family of near-identical names.
+
+    ``families`` holds ``menu_id`` and ``family_name``, unique within a category; an item without a
+    family stands alone. A family is represented by the member's best item of it, the smaller id on a
+    tie. Only catalogue items are ranked, so ranks have no gaps.
+    """
+    alone = F.when(F.col("family_name").isNull(), F.col("menu_id"))
+    known = items.select("menu_id", "menu_name", "brand", "menu_category").join(
+        families.select("menu_id", "family_name"), "menu_id"
+    )
+    candidates = positive_scores(scores).join(known.withColumn("alone", alone), "menu_id")
+    item = F.struct("rating", (-F.col("menu_id")).alias("order"), "menu_id", "menu_name", "brand")
+    best = candidates.groupBy("user_id", "menu_category", "family_name", "alone").agg(F.max(item).alias("best"))
+    return rank_scores(best.select("user_id", "menu_category", "best.*"), n).select(
+        "user_id", "rank", "menu_id", "rating", "menu_name", "brand", "menu_category"
     )
 
 

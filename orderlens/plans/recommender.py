@@ -1,7 +1,7 @@
 """Train the two-tower recommender, score member and item pairs, and store predictions.
 
 Stored outputs carry a manifest of the clock, the training parameters and a fingerprint of
-the inputs; a later run reuses them only when all three match, and rebuilds otherwise.
+the input files; a later run reuses them only when all three match, and rebuilds otherwise.
 """
 
 from __future__ import annotations
@@ -16,24 +16,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.metrics import huber
-from orderlens.model.estimator import TwoTowerModel, TwoTowerRegressor
-from orderlens.operators.blocked import blocked_scores
+from orderlens.model.estimator import Catalogue, TwoTowerModel, TwoTowerRegressor
+from orderlens.model.scoring import best_items, score_pairs
 from orderlens.plans import cadence, encoding, ratings
 from orderlens.plans.export import StoredTables, store_normalized
 from orderlens.plans.normalize import Normalized
-from orderlens.sources.storage import ensure_checkpoint_dir, read_manifest, write_manifest
+from orderlens.sources.storage import read_manifest, write_manifest
 
 log = logging.getLogger(__name__)
 
+PAIRS_PER_TASK = 2_000_000
+PREDICTION_SCHEMA = "user_id string, menu_id long, rating double"
+
+
+class NoStoredModelError(RuntimeError):
+    """Raised when a job needs the result of an earlier model run and finds none."""
+
 
 @dataclass
 class RecommenderData:
-    """Feature tables and split examples derived from one input."""
+    """Feature tables and rated pairs derived from one input."""
 
     user_features: DataFrame
     item_features: DataFrame
     vocabulary: dict
-    examples: DataFrame  # training_examples plus ``split``
+    rated: DataFrame  # rated pairs with ``user_vec`` and ``split``
+
+    @property
+    def examples(self) -> DataFrame:
+        """The rated pairs with item vectors, as other tools may want them."""
+        split = encoding.split_of(F.col("user_id"), F.col("menu_id"))
+        return encoding.training_examples(self.rated, self.item_features).withColumn("split", split)
 
 
 def recommender_data(t: Normalized | StoredTables) -> RecommenderData:
@@ -41,32 +54,29 @@ def recommender_data(t: Normalized | StoredTables) -> RecommenderData:
     users = encoding.user_features(cad, t.users)
     items, vocab = encoding.item_features(cadence.item_activity(t), t.items)
     signed = ratings.signed_ratings(ratings.pair_quantity_recency(t), cad)
-    examples = encoding.training_examples(signed, users, items)
-    split = examples.withColumn("split", encoding.split_of(F.col("user_id"), F.col("menu_id")))
-    return RecommenderData(users, items, vocab, split)
+    rated = encoding.rated_pairs(signed, users, items)
+    split = encoding.split_of(F.col("user_id"), F.col("menu_id"))
+    return RecommenderData(users, items, vocab, rated.withColumn("split", split))
 
 
-def loss_report(model: TwoTowerModel, examples: DataFrame) -> DataFrame:
+def loss_report(model: TwoTowerModel, rated: DataFrame, items: Catalogue) -> DataFrame:
     """Per split: examples, mean Huber loss of the model and of the mean train label."""
-    mean_label = examples.filter(F.col("split") == "train").agg(F.avg("label")).first()[0]
+    mean_label = rated.filter(F.col("split") == "train").agg(F.avg("label")).first()[0]
     constant = F.lit(float(mean_label) if mean_label is not None else 0.0)
-    preds = model.predict(examples.select("split", "user_vec", "item_vec", "label"))
-    return preds.groupBy("split").agg(
+    return model.predict(rated, items).groupBy("split").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.avg(huber(F.col("prediction") - F.col("label"), model.delta)).alias("model_loss"),
         F.avg(huber(constant - F.col("label"), model.delta)).alias("constant_loss"),
     )
 
 
-def input_fingerprint(tables: dict[str, DataFrame]) -> str:
-    """A content fingerprint of input tables: row counts and order-free sums of row hashes."""
+def input_fingerprint(spark: SparkSession, paths: dict[str, str]) -> str:
+    """A fingerprint of input tables from their files' paths, sizes and times; no row is read."""
     parts = {}
-    for name, df in sorted(tables.items()):
-        row = df.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")).alias("h"),
-        ).first()
-        parts[name] = [int(row["n"]), str(row["h"])]
+    for name, path in sorted(paths.items()):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+        state = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+        parts[name] = [str(x) for x in files.agg(F.count(F.lit(1)), F.sum(state)).first()]
     return hashlib.sha256(json.dumps(parts, sort_keys=True).encode()).hexdigest()
 
 
@@ -74,6 +84,10 @@ def _signature(as_of_us: int, estimator: TwoTowerRegressor, fingerprint: str) ->
     return {"as_of_us": as_of_us, "params": estimator.params_dict(), "input_version": fingerprint}
 
 
+def _run_folder(store: str, kind: str, signature: dict) -> str:
+    return os.path.join(store, kind, hashlib.sha256(json.dumps(signature, sort_keys=True).encode()).hexdigest()[:16])
+
+
 def trained_model(
     spark: SparkSession,
     t: Normalized,
@@ -84,51 +98,67 @@ def trained_model(
     """Load the model stored under ``store`` if its manifest matches, else train and store it.
 
     Training first stores the normalized tables of ``t`` in the run's folder and derives
-    features, ratings and examples from them. Also stores member and item embedding tables
+    features and rated pairs from them. Also stores member and item embedding tables
     and the held-out loss report.
     """
     manifest_path = os.path.join(store, "_manifest")
     found = read_manifest(spark, manifest_path)
     if found and found.get("signature") == signature and found.get("state") == "complete":
         return TwoTowerModel.load(spark, found["model"]), found
-    run = os.path.join(store, "runs", hashlib.sha256(json.dumps(signature, sort_keys=True).encode()).hexdigest()[:16])
-    ensure_checkpoint_dir(spark)
-    data = recommender_data(store_normalized(spark, t, os.path.join(run, "normalized")))
-    examples = data.examples.checkpoint(eager=True)
-    model = estimator.fit(examples.filter(F.col("split") == "train"))
-    model.save(spark, os.path.join(run, "model"))
-    model.embed(data.user_features.select("user_id", _user_vec().alias("user_vec")), "user_id", "user_vec", "u").write.mode(
-        "overwrite"
-    ).parquet(os.path.join(run, "user_embeddings"))
-    model.embed(data.item_features.select("menu_id", F.col("features").alias("item_vec")), "menu_id", "item_vec", "i").write.mode(
-        "overwrite"
-    ).parquet(os.path.join(run, "item_embeddings"))
-    report = loss_report(model, examples)
-    report.write.mode("overwrite").parquet(os.path.join(run, "loss_report"))
-    losses = {r["split"]: [r["n_rows"], r["model_loss"], r["constant_loss"]] for r in spark.read.parquet(os.path.join(run, "loss_report")).collect()}
-    log.info("held-out loss: %s", losses.get("test"))
-    manifest = {
-        "state": "complete",
-        "signature": signature,
-        "model": os.path.join(run, "model"),
-        "user_embeddings": os.path.join(run, "user_embeddings"),
-        "item_embeddings": os.path.join(run, "item_embeddings"),
-        "loss_report": os.path.join(run, "loss_report"),
-        "losses": losses,
+    run = _run_folder(store, "runs", signature)
+    places = {
+        name: os.path.join(run, name)
+        for name in ("normalized", "model", "item_features", "user_embeddings", "item_embeddings", "loss_report")
     }
+    stored = store_normalized(spark, t, places["normalized"])
+    data = recommender_data(stored)
+    data.item_features.write.mode("overwrite").parquet(places["item_features"])
+    items = Catalogue.of(spark.read.parquet(places["item_features"]), "features")
+    # There are at most as many rated pairs as lines, whose number the stored files tell.
+    shards = estimator.store_shards(data.rated, stored.lines.count())
+    model = estimator.fit(shards.filter(F.col("split") == "train"), items)
+    model.save(spark, places["model"])
+    model.embed(encoding.user_vectors(data.user_features), "user_id", "user_vec", "u").write.mode("overwrite").parquet(
+        places["user_embeddings"]
+    )
+    features = spark.read.parquet(places["item_features"])
+    model.embed(features, "menu_id", "features", "i").write.mode("overwrite").parquet(places["item_embeddings"])
+    loss_report(model, shards, items).write.mode("overwrite").parquet(places["loss_report"])
+    report = spark.read.parquet(places["loss_report"]).collect()
+    losses = {r["split"]: [r["n_rows"], r["model_loss"], r["constant_loss"]] for r in report}
+    log.info("held-out loss: %s", losses.get("test"))
+    manifest = {"state": "complete", "signature": signature, "losses": losses, **places}
     write_manifest(spark, manifest_path, manifest)
     return model, manifest
 
 
-def _user_vec() -> F.Column:
-    return F.array(*[F.col(c).cast("double") for c in encoding.USER_FEATURE_NAMES])
+def stored_tables(spark: SparkSession, manifest: dict) -> StoredTables:
+    """The normalized tables that a model run was trained on."""
+    return StoredTables(spark, manifest["normalized"], manifest["signature"]["as_of_us"])
+
+
+def _embedded_items(spark: SparkSession, manifest: dict) -> Catalogue:
+    return Catalogue.of(spark.read.parquet(manifest["item_embeddings"]), "embedding")
 
 
-def score_all_pairs(spark: SparkSession, manifest: dict, positive_only: bool = False) -> DataFrame:
+def score_all_pairs(spark: SparkSession, manifest: dict) -> DataFrame:
     """Score every member against every item from the stored embedding tables."""
-    users = spark.read.parquet(manifest["user_embeddings"]).select("user_id", F.col("embedding").alias("vec"))
-    items = spark.read.parquet(manifest["item_embeddings"]).select("menu_id", F.col("embedding").alias("vec"))
-    return blocked_scores(users, items, "user_id", "menu_id", min_score=0.0 if positive_only else None)
+    return score_pairs(spark.read.parquet(manifest["user_embeddings"]), _embedded_items(spark, manifest))
+
+
+def best_items_per_member(spark: SparkSession, manifest: dict, n: int) -> DataFrame:
+    """Each member's ``n`` best items by the stored model, found without storing any other pair."""
+    return best_items(spark.read.parquet(manifest["user_embeddings"]), _embedded_items(spark, manifest), n)
+
+
+def _store_positive(users: DataFrame, items: Catalogue, path: str) -> None:
+    """Store the members' positive scores in ranges of members, each member scored once.
+
+    The members are dealt out before they are scored, so neither sampling nor sorting touches a pair.
+    """
+    tasks = max(1, -(-users.count() * len(items.ids) // PAIRS_PER_TASK))
+    dealt = users.repartitionByRange(tasks, "user_id").sortWithinPartitions("user_id")
+    score_pairs(dealt, items, positive_only=True).write.mode("overwrite").parquet(path)
 
 
 def build_predictions(
@@ -140,9 +170,8 @@ def build_predictions(
 ) -> tuple[DataFrame, dict]:
     """The main job: train (or reuse) the model and store every positive prediction.
 
-    Predictions are range-partitioned and sorted by member, so a lookup of one member reads
-    few row groups. The stored table is reused when the manifest matches the clock, the
-    parameters and the input fingerprint.
+    Each file holds a range of members, so a lookup of one member reads few files. The stored table
+    is reused when the manifest matches the clock, the parameters and the input fingerprint.
     """
     estimator = estimator or TwoTowerRegressor()
     signature = _signature(t.as_of_us, estimator, fingerprint)
@@ -151,21 +180,61 @@ def build_predictions(
     if found and found.get("signature") == signature and found.get("state") == "complete":
         return spark.read.parquet(found["predictions"]), found
     _, model_manifest = trained_model(spark, t, os.path.join(store, "model"), signature, estimator)
-    preds = score_all_pairs(spark, model_manifest, positive_only=True)
-    run = os.path.join(store, "predictions", hashlib.sha256(json.dumps(signature, sort_keys=True).encode()).hexdigest()[:16])
-    n_parts = max(1, spark.sparkContext.defaultParallelism)
-    preds.repartitionByRange(n_parts, "user_id").sortWithinPartitions("user_id", F.col("rating").desc()).write.mode(
-        "overwrite"
-    ).parquet(run)
+    run = _run_folder(store, "predictions", signature)
+    users = spark.read.parquet(model_manifest["user_embeddings"])
+    _store_positive(users, _embedded_items(spark, model_manifest), run)
     manifest = {
         "state": "complete",
         "signature": signature,
         "predictions": run,
-        "held_out_loss": model_manifest.get("losses", {}).get("test"),
+        "added": [],
+        "run": model_manifest,
+        "held_out_loss": model_manifest["losses"].get("test"),
     }
     write_manifest(spark, manifest_path, manifest)
     return spark.read.parquet(run), manifest
 
 
+def stored_predictions(spark: SparkSession, store: str) -> DataFrame:
+    """The predictions of the last run together with those added since."""
+    found = _last_run(spark, store)
+    return spark.read.schema(PREDICTION_SCHEMA).parquet(found["predictions"], *(x["predictions"] for x in found["added"]))
+
+
+def _last_run(spark: SparkSession, store: str) -> dict:
+    found = read_manifest(spark, os.path.join(store, "_predictions_manifest"))
+    if not found or found.get("state") != "complete":
+        raise NoStoredModelError(f"no complete predictions under {store}")
+    return found
+
+
+def score_new_members(spark: SparkSession, t: Normalized, store: str) -> DataFrame:
+    """Add the predictions of members who joined after the last model run, without training again.
+
+    New are the members of ``t`` that the run's own lines don't name and that no earlier call has added.
+    The stored model scores each with every item of the run. Their positive ratings go into a folder
+    of their own beside the stored predictions, whose files stay as they are; a repeated call finds
+    nobody new. Returns all predictions added since the run.
+    """
+    found = _last_run(spark, store)
+    known = spark.read.parquet(os.path.join(found["run"]["normalized"], "users")).select("user_id")
+    for earlier in found["added"]:
+        known = known.unionByName(spark.read.parquet(earlier["members"]).select("user_id"))
+    features = encoding.user_features(cadence.user_cadence(t), t.users)
+    fresh = encoding.user_vectors(features).join(known, "user_id", "left_anti")
+    folder = f"{found['predictions']}-added-{len(found['added'])}"  # written anew if an earlier call was cut off
+    places = {name: os.path.join(folder, name) for name in ("members", "predictions")}
+    model = TwoTowerModel.load(spark, found["run"]["model"])
+    model.embed(fresh, "user_id", "user_vec", "u").write.mode("overwrite").parquet(places["members"])
+    members = spark.read.schema("user_id string, embedding array<double>").parquet(places["members"])
+    if members.take(1):
+        _store_positive(members, _embedded_items(spark, found["run"]), places["predictions"])
+        found["added"].append(places)
+        write_manifest(spark, os.path.join(store, "_predictions_manifest"), found)
+    if not found["added"]:
+        return spark.createDataFrame([], PREDICTION_SCHEMA)
+    return spark.read.schema(PREDICTION_SCHEMA).parquet(*(x["predictions"] for x in found["added"]))
+
+
 def model_signature(t: Normalized, estimator: TwoTowerRegressor, fingerprint: str) -> dict:
     return _signature(t.as_of_us, estimator, fingerprint)

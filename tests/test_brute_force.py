@@ -296,3 +296,31 @@ def test_event_gaps_do_not_depend_on_bucket_width(spark, bucket_hours):
                 None if prev is None else int((cur[2] - prev[2]).total_seconds() * 1_000_000)
             )
     assert got == expected
+
+
+def test_one_item_per_family_equals_walk_down_the_scores(spark, sf001, catalogue):
+    """Go down each member's scores and take an item unless its family is taken."""
+    linked = {}
+
+    def root(node):
+        while linked.setdefault(node, node) != node:
+            node = linked[node]
+        return node
+
+    for r in jobs.item_name_distances(spark, sf001).collect():
+        linked[root((r.menu_category, r.name_a))] = root((r.menu_category, r.name_b))
+    known = {r.menu_id: r for r in jobs.normalize_items(spark, sf001).collect()}
+    scores = {}
+    for r in spark.read.parquet(f"{sf001}/saved_scores.parquet").where("rating > 0 AND NOT isnan(rating)").collect():
+        if r.menu_id in known:
+            scores.setdefault(r.user_id, []).append((-r.rating, r.menu_id))
+    want = set()
+    for user, rated in scores.items():
+        taken = set()
+        for rating, menu_id in sorted(rated):
+            family = root((known[menu_id].menu_category, known[menu_id].menu_name))
+            if family not in taken and len(taken) < 10:
+                taken.add(family)
+                want.add((user, len(taken), menu_id, -rating))
+    got = jobs.item_family_recommendations(spark, sf001).select("user_id", "rank", "menu_id", "rating").collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(want)

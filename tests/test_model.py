@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from orderlens import jobs
 from orderlens.model import towers
-from orderlens.model.estimator import TwoTowerModel, TwoTowerRegressor
+from orderlens.model.estimator import Catalogue, TwoTowerModel, TwoTowerRegressor
+from orderlens.model.scoring import best_items, score_pairs
+from orderlens.plans.recommend import rank_scores
 
 
 def test_gradients_match_finite_differences():
@@ -47,21 +49,46 @@ def test_planted_tastes_are_learned(spark):
         label = 2.0 if uk == ik else -1.0
         rows.append((f"u{i}", i, label, [float(uk), float(rng.normal())], [float(ik), 1.0 - ik, float(rng.normal())]))
     df = spark.createDataFrame(rows, "user_id string, menu_id long, label double, user_vec array<double>, item_vec array<double>")
-    model = TwoTowerRegressor(epochs=10, local_epochs=5, batch_size=32, learning_rate=3e-3).fit(df)
-    preds = model.predict(df).collect()
+    items, estimator = Catalogue.of(df, "item_vec"), TwoTowerRegressor(epochs=10, local_epochs=5, batch_size=32, learning_rate=3e-3)
+    model = estimator.fit(estimator.store_shards(df, len(rows)), items)
+    preds = model.predict(df, items).collect()
     err = np.mean([abs(r.prediction - r.label) for r in preds])
     assert err < 0.5
 
 
-def test_model_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+def test_model_does_not_depend_on_cores_or_the_order_of_rows(spark, monkeypatch):
     rng = np.random.default_rng(2)
-    rows = [(i, i % 7, rng.normal(size=2).tolist(), rng.normal(size=3).tolist(), float(i % 5)) for i in range(200)]
-    df = spark.createDataFrame(rows, "user_id long, menu_id long, user_vec array<double>, item_vec array<double>, label double")
+    vectors = rng.normal(size=(7, 3)).tolist()
+    rows = [(i, i % 7, rng.normal(size=2).tolist(), vectors[i % 7], float(i % 5)) for i in range(200)]
+    schema = "user_id long, menu_id long, user_vec array<double>, item_vec array<double>, label double"
     models = []
     for cores in (2, 5):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
-        models.append(TwoTowerRegressor(widths=(4, 2), epochs=2, local_epochs=1).fit(df))
-    assert all(np.allclose(models[0].params[k], models[1].params[k]) for k in models[0].params)
+        df = spark.createDataFrame(rows if cores == 2 else rows[::-1], schema)
+        estimator = TwoTowerRegressor(widths=(4, 2), epochs=2, local_epochs=1, rows_per_shard=30)
+        items = Catalogue.of(df.dropDuplicates(["menu_id"]), "item_vec")
+        models.append(estimator.fit(estimator.store_shards(df, len(rows)), items))
+    assert all(np.array_equal(models[0].params[k], models[1].params[k]) for k in models[0].params)
+
+
+def test_best_items_equal_the_ranking_of_all_pairs(spark):
+    rng = np.random.default_rng(4)
+    items = rng.normal(size=(1300, 6)) * rng.lognormal(size=(1300, 1))
+    items[700:760], items[5] = items[3], 0  # copies, which tie, and an item that scores zero
+    users = rng.normal(size=(300, 6))
+    users[10:20], users[30] = users[9], 0
+    catalogue = Catalogue(np.arange(1300) * 3, items)
+    df = spark.createDataFrame([(f"u{i}", v.tolist()) for i, v in enumerate(users)], "user_id string, embedding array<double>")
+    pairs = score_pairs(df, catalogue)
+    assert pairs.count() == 300 * 1300
+    found = {(r.user_id, r.menu_id): r.rating for r in pairs.collect()}
+    assert all(found[f"u{i}", 3 * j] == pytest.approx(users[i] @ items[j], abs=1e-9) for i in range(0, 300, 7) for j in range(1300))
+    assert all(found["u9", 3 * j] == found["u15", 3 * j] for j in range(1300))
+    positive = score_pairs(df, catalogue, positive_only=True)
+    assert {tuple(r) for r in positive.collect()} == {(*k, v) for k, v in found.items() if v > 0}
+    for n in (1, 10, 600):
+        best = {tuple(r) for r in best_items(df.repartition(3), catalogue, n).collect()}
+        assert best == {(r.user_id, r.rank, r.menu_id, r.rating) for r in rank_scores(positive, n).collect()}
 
 
 def test_model_save_and_load(spark, tmp_path):
