@@ -32,7 +32,6 @@ from orderlens.plans import (
     trade,
 )
 from orderlens.sources.storage import job_folder
-from orderlens.sources.storage import fresh_folder
 from orderlens.sources.tables import InputFolder
 
 
@@ -420,8 +419,8 @@ def recommend_for_member(spark: SparkSession, folder: str, user_id: str | None =
     if user_id is None:
         named = src.order_lines.where("user_id IS NOT NULL")
         user_id = named.agg(F.min_by("user_id", "row_order")).first()[0]
-    path = fresh_folder(spark, "scores_by_member")
-    recommend.store_scores_by_member(src.saved_scores, path)
+    version = recommender.input_fingerprint(spark, {"saved_scores": src.path("saved_scores")})
+    path = recommend.scores_by_member(spark, src.saved_scores, store_for(spark, "scores_by_member", folder), version)
     return recommend.recommend_for_member(spark.read.parquet(path), t.items, user_id, n)
 
 

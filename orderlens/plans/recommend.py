@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.metrics import huber, is_positive_score
 from orderlens.operators.ranking import top_n_per_group
 from orderlens.plans.reference_sql import with_tables
+from orderlens.sources.storage import read_manifest, write_manifest
 
 NO_DATA_MESSAGE = "Insufficient data to make prediction."
 MAX_REQUEST_N = 100
@@ -191,6 +195,17 @@ def store_scores_by_member(scores: DataFrame, path: str, buckets: int = 64) -> N
     bucketed.repartition("bucket", spread).sortWithinPartitions("bucket", "user_id").write.partitionBy("bucket").parquet(path)
 
 
+def scores_by_member(spark: SparkSession, scores: DataFrame, store: str, version: str) -> str:
+    """The folder with ``scores`` arranged by member, written at the first request for a version and then reused."""
+    manifest = os.path.join(store, "_manifest")
+    found = read_manifest(spark, manifest)
+    if not found or found["version"] != version:
+        found = {"version": version, "path": os.path.join(store, uuid.uuid4().hex)}
+        store_scores_by_member(scores, found["path"])
+        write_manifest(spark, manifest, found)
+    return found["path"]
+
+
 def recommend_for_member(stored: DataFrame, items: DataFrame, user_id: str, n: int = 10, buckets: int = 64) -> DataFrame:
     """One member's ``n`` best items as a nested list, or a message when there are none.
 

@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+import random
 from collections import Counter, defaultdict
 from fractions import Fraction
 
@@ -11,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens import jobs
-from orderlens.operators.blocked import blocked_top_k
+from orderlens.operators import graph
+from orderlens.operators.cosine import top_k_by_cosine
 from orderlens.plans import items as item_plans
 
 
@@ -90,22 +92,52 @@ def test_group_similar_items_equal_union_find(spark, sf001, catalogue):
         assert got[r.menu_id] == want
 
 
-def test_blocked_top_k_equals_brute_force(spark):
-    rng = np.random.default_rng(7)
-    vecs = np.round(rng.random((300, 5)), 1)  # coarse values force ties
-    rows = [(f"m{i:03d}", [float(x) for x in v]) for i, v in enumerate(vecs)]
-    df = spark.createDataFrame(rows, "id string, vec array<double>")
-    queries = df.filter(F.col("id") < "m040")
-    got = blocked_top_k(queries, df, 4, query_block=16, candidate_block=64).collect()
-    got_map = defaultdict(list)
-    for r in sorted(got, key=lambda r: (r.query_id, r.rank)):
-        got_map[r.query_id].append(r.candidate_id)
-    for qi in range(40):
-        q = vecs[qi]
-        scored = sorted(
-            ((-float(q @ vecs[j]), f"m{j:03d}") for j in range(300) if j != qi and q @ vecs[j] > 0)
-        )[:4]
-        assert got_map[f"m{qi:03d}"] == [c for _, c in scored]
+def test_top_k_by_cosine_equals_brute_force(spark):
+    rng = random.Random(7)
+    # Small counts over a few of many keys force ties; some rows share no key with a query.
+    own = {f"m{i:03d}": {f"k{rng.randrange(12)}": rng.randint(1, 3) for _ in range(rng.randint(0, 4))} for i in range(900)}
+    rows = [(i, list(counts), list(counts.values())) for i, counts in own.items()]
+    df = spark.createDataFrame(rows, "id string, keys array<string>, counts array<long>")
+    got = defaultdict(list)
+    for r in top_k_by_cosine(df.filter("id < 'm300'"), df, 4, query_block=120, candidate_block=200).collect():
+        got[r.query_id].append((r.rank, r.candidate_id, r.score))
+    for q in sorted(own)[:300]:
+        dots = {c: sum(own[q].get(k, 0) * n for k, n in counts.items()) for c, counts in own.items()}
+        want = sorted((-Fraction(d * d, sum(n * n for n in own[c].values())), c) for c, d in dots.items() if d)[:4]
+        assert [(rank, c) for rank, c, _ in sorted(got[q])] == [(i + 1, c) for i, (_, c) in enumerate(want)]
+        assert all(math.isclose(s, -w) for (_, _, s), (w, _) in zip(sorted(got[q]), want))
+
+
+def test_components_equal_union_find_in_few_rounds(spark, monkeypatch):
+    """A chain, a hub, random edges with loops and repeats, and lone nodes."""
+    rng = random.Random(2)
+    chain = list(range(1000))
+    rng.shuffle(chain)
+    edges = list(zip(chain, chain[1:])) + [(2000, i) for i in range(2001, 2400)]
+    edges += [(rng.randrange(3000, 3600), rng.randrange(3000, 3600)) for _ in range(330)] * 2
+    nodes = [*range(1000), *range(2000, 2400), *range(3000, 3600)]
+    labels = {i: f"{rng.random():.6f}" for i in nodes}
+    parent = {i: i for i in nodes}
+
+    def root(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        parent[root(a)] = root(b)
+    least = {}
+    for i in nodes:
+        least[root(i)] = min(least.get(root(i), "9"), labels[i])
+    rounds = []
+    contract = graph._contract
+    monkeypatch.setattr(graph, "_contract", lambda stars: rounds.append(1) or contract(stars))
+    found = graph.min_label_components(
+        spark.createDataFrame(list(labels.items()), "id long, label string"),
+        spark.createDataFrame(edges, "src long, dst long"),
+    )
+    assert {r.id: r.label for r in found.collect()} == {i: least[root(i)] for i in nodes}
+    assert len(rounds) <= 20
 
 
 def test_similar_users_by_brand_equal_brute_force(spark, sf001):

@@ -2,7 +2,7 @@ import shutil
 
 from orderlens import jobs
 from orderlens.operators.gaps import floor_mean, span_stats
-from orderlens.plans.recommend import recommend_for_member, store_scores_by_member
+from orderlens.plans.recommend import recommend_for_member, scores_by_member, store_scores_by_member
 from orderlens.streaming.upsert import _stored, merge_batch
 from pyspark.sql import functions as F
 
@@ -57,3 +57,11 @@ def test_one_member_gets_own_best_items(spark, tmp_path):
     assert [(i.rank, i.menu_id) for i in known["items"]] == [(1, 2), (2, 1)] and known["message"] is None
     unknown = recommend_for_member(stored, items, "A").first()
     assert unknown["items"] == [] and unknown["message"] == "Insufficient data to make prediction."
+
+
+def test_scores_are_arranged_once_per_version(spark, tmp_path):
+    scores = spark.createDataFrame([("a", 1, 0.5)], "user_id string, menu_id long, rating double")
+    first = scores_by_member(spark, scores, str(tmp_path), "v1")
+    assert scores_by_member(spark, None, str(tmp_path), "v1") == first
+    second = scores_by_member(spark, scores.limit(0), str(tmp_path), "v2")
+    assert second != first and spark.read.parquet(first).count() == 1
