@@ -227,21 +227,27 @@ def _shared_lists(keyed: DataFrame) -> DataFrame:
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` of sets whose similarity reaches the threshold, by counting shared hashes."""
-    cells = only_ids(sets.select("set_id", "cells"), "set_id", pairs.select("a").union(pairs.select("b")))
-    counted = pairs.join(cells.toDF("a", "cells_a"), "a").join(cells.toDF("b", "cells_b"), "b")
+
+    def with_sets(pairs: DataFrame, column: str) -> DataFrame:
+        """Both sets' ``column`` beside each pair; each side is sent only the sets that it names."""
+        for side in ("a", "b"):
+            own = only_ids(sets.select("set_id", column), "set_id", pairs.select(side))
+            pairs = pairs.join(own.toDF(side, f"{column}_{side}"), side)
+        return pairs
+
+    counted = with_sets(pairs, "cells")
     # Cells whose counts differ show how many elements are not shared at least.
     unshared = F.expr("aggregate(zip_with(cells_a, cells_b, (x, y) -> abs(int(x) - int(y))), 0, (s, x) -> s + x)")
     total = F.expr("aggregate(cells_a, 0, (s, x) -> s + x) + aggregate(cells_b, 0, (s, x) -> s + x)")
     pairs = counted.where((100 + percent) * unshared <= (100 - percent) * total).select("a", "b").checkpoint()
-    hashes = only_ids(sets.select("set_id", "hashes"), "set_id", pairs.select("a").union(pairs.select("b")))
-    joined = pairs.join(hashes.toDF("a", "hashes_a"), "a").join(hashes.toDF("b", "hashes_b"), "b")
+    joined = with_sets(pairs, "hashes")
     shared = F.size(F.array_intersect("hashes_a", "hashes_b"))
     union = F.size("hashes_a") + F.size("hashes_b") - shared
     return joined.where(100 * shared >= percent * union).select("a", "b").checkpoint()
 
 
-def _rare_element_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of sets with different labels that may be similar, from ``set_id, label, hashes``.
+def _rare_element_pairs(sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of sets with different labels that may be similar, from ``set_id, hashes`` and ``set_id, label``.
 
     With elements in one order, rare ones first, the first common element of two similar sets
     stands near the beginning of both: nearer in the smaller one, which shares relatively more.
@@ -257,7 +263,9 @@ def _rare_element_pairs(sets: DataFrame, percent: int) -> DataFrame:
         F.row_number().over(of_set.orderBy("n", "hash")).alias("place"),
         F.count(F.lit(1)).over(of_set).alias("n_shared"),
     )
-    heads = heads.join(sets.select("set_id", "label", F.size("hashes").alias("size")).distinct(), "set_id")
+    # Labels and sizes are joined to the elements left, so that no whole set is shuffled for them.
+    sizes = sets.select("set_id", F.size("hashes").alias("size")).distinct()
+    heads = heads.join(sizes.join(labels, "set_id"), "set_id")
     # Elements that no other set holds come first in the order.
     heads = heads.withColumn("place", F.expr("place + size - n_shared")).drop("n_shared")
     heads = heads.where(f"place <= {100 - percent} * size div 100 + 1").checkpoint()
@@ -306,7 +314,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     apart = grouped.groupBy("list").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
     rest = only_ids(grouped.select("list", "set_id", "label"), "list", apart.select("list")).select("set_id", "label").distinct()
     unsettled = only_ids(sets.select("set_id", "hashes"), "set_id", rest.select("set_id"))
-    more = _linked(_rare_element_pairs(unsettled.join(rest, "set_id"), percent).checkpoint(), sets, percent)
+    more = _linked(_rare_element_pairs(unsettled, rest, percent).checkpoint(), sets, percent)
     labels = min_label_components(labels, links.union(more).toDF("src", "dst"))
 
     members = named.join(labels.toDF("set_id", "label"), "set_id", "left")
