@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 BROADCAST_IDS = 2_000_000
 
 
+def short(table: DataFrame) -> DataFrame:
+    """A stored table, marked to be sent to the other side of a join if its row count allows that."""
+    return F.broadcast(table) if table.count() <= BROADCAST_IDS else table
+
+
 def only_ids(df: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     """Rows whose id is among ``ids``; a short list of ids is sent to the rows instead of the other way round."""
-    wanted = ids.toDF(column).distinct().checkpoint()
-    return df.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted, column, "left_semi")
+    return df.join(short(ids.toDF(column).distinct().checkpoint()), column, "left_semi")
+
+
+def without_ids(df: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """Rows whose id is not among ``ids``, joined as in ``only_ids``."""
+    return df.join(short(ids.toDF(column).distinct().checkpoint()), column, "left_anti")

@@ -24,10 +24,10 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.joins import only_ids
+from orderlens.llm.joins import only_ids, short, without_ids
 from orderlens.llm.text_batches import text_slices, words
 from orderlens.operators.graph import min_label_components
 from orderlens.sources.storage import ensure_checkpoint_dir
@@ -226,24 +226,32 @@ def _shared_lists(keyed: DataFrame) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` of sets whose similarity reaches the threshold, by counting shared hashes."""
+    """The pairs ``a, b`` of sets whose similarity reaches the threshold, by counting shared hashes.
 
-    def with_sets(pairs: DataFrame, column: str) -> DataFrame:
-        """Both sets' ``column`` beside each pair; each side is sent only the sets that it names."""
-        for side in ("a", "b"):
-            own = only_ids(sets.select("set_id", column), "set_id", pairs.select(side))
-            pairs = pairs.join(own.toDF(side, f"{column}_{side}"), side)
-        return pairs
+    Whole sets are compared only for pairs that two smaller outlines don't rule out: the counts of
+    ``cells``, then the hashes' first 16 bits.
+    """
+
+    def with_sets(pairs: DataFrame, value: Column) -> DataFrame:
+        """Both sets' ``value``, as ``x`` and ``y``, beside each pair; a short list of pairs is sent to the sets first."""
+        first = sets.select(F.col("set_id").alias("b"), value.alias("y")).join(short(pairs), "b")
+        second = only_ids(sets.select("set_id", value.alias("x")), "set_id", pairs.select("a"))
+        return first.join(second.withColumnRenamed("set_id", "a"), "a")
+
+    def reaches(shared: Column) -> Column:
+        return 100 * shared >= percent * (F.size("x") + F.size("y") - shared)
 
-    counted = with_sets(pairs, "cells")
     # Cells whose counts differ show how many elements are not shared at least.
-    unshared = F.expr("aggregate(zip_with(cells_a, cells_b, (x, y) -> abs(int(x) - int(y))), 0, (s, x) -> s + x)")
-    total = F.expr("aggregate(cells_a, 0, (s, x) -> s + x) + aggregate(cells_b, 0, (s, x) -> s + x)")
-    pairs = counted.where((100 + percent) * unshared <= (100 - percent) * total).select("a", "b").checkpoint()
-    joined = with_sets(pairs, "hashes")
-    shared = F.size(F.array_intersect("hashes_a", "hashes_b"))
-    union = F.size("hashes_a") + F.size("hashes_b") - shared
-    return joined.where(100 * shared >= percent * union).select("a", "b").checkpoint()
+    unshared = F.expr("aggregate(zip_with(x, y, (i, j) -> abs(int(i) - int(j))), 0, (s, i) -> s + i)")
+    total = F.expr("aggregate(x, 0, (s, i) -> s + i) + aggregate(y, 0, (s, i) -> s + i)")
+    near = with_sets(pairs, F.col("cells")).where((100 + percent) * unshared <= (100 - percent) * total)
+    near = near.select("a", "b").checkpoint()
+    # Shared elements have equal beginnings; those of one set that begin alike count once, so they are added.
+    shared = F.size(F.array_intersect("x", "y"))
+    alike = F.size("x") - F.size(F.array_distinct("x"))
+    beginnings = F.transform("hashes", lambda h: F.shiftright(h, 48).cast("short"))
+    near = with_sets(near, beginnings).where(reaches(shared + alike)).select("a", "b").checkpoint()
+    return with_sets(near, F.col("hashes")).where(reaches(shared)).select("a", "b").checkpoint()
 
 
 def _rare_element_pairs(sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
@@ -327,4 +335,4 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document, that of the smallest ``doc_id``, of each linked group."""
     dropped = similar_documents(docs, n, percent).where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return without_ids(docs, "doc_id", dropped).select(*docs.columns)
