@@ -317,9 +317,10 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     nodes = involved.select(F.col("set_id").alias("id"), F.col("set_id").alias("label"))
     labels = min_label_components(nodes, links.toDF("src", "dst"))
 
-    # What the heads left apart: members of one list in different groups.
+    # What the heads left apart: members of one list in different groups. Two members alone were compared.
     grouped = lists.join(labels.toDF("set_id", "label"), "set_id")
-    apart = grouped.groupBy("list").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+    ends = F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("size")
+    apart = grouped.groupBy("list").agg(*ends).where("low <> high AND size > 2")
     rest = only_ids(grouped.select("list", "set_id", "label"), "list", apart.select("list")).select("set_id", "label").distinct()
     unsettled = only_ids(sets.select("set_id", "hashes"), "set_id", rest.select("set_id"))
     more = _linked(_rare_element_pairs(unsettled, rest, percent).checkpoint(), sets, percent)
