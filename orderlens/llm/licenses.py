@@ -3,7 +3,9 @@
 Text that repeats a notice compresses much better once the compressor knows the notice. The wording
 around license words is compressed with each notice as a raw zstandard dictionary, and the
 notices are ranked by the bytes they save. In this order they are compared with the wording, until
-the block holds one but for a few words, and with all words that tell licenses apart.
+the license word stands in one that is there but for a few words, and with all words that tell
+licenses apart. Each license word has a block of its own, as wide as a notice can reach, so a text
+may hold any number of notices.
 """
 
 from __future__ import annotations
@@ -39,17 +41,41 @@ _GNU_FORMS = [
     _GNU_TERMS + " {} Public License, version {}, as published by the Free Software Foundation.",
 ]
 _CREATIVE_COMMONS = [
-    ("CC-BY-4.0", "Attribution"),
-    ("CC-BY-SA-4.0", "Attribution-ShareAlike"),
-    ("CC-BY-NC-4.0", "Attribution-NonCommercial"),
-    ("CC-BY-NC-SA-4.0", "Attribution-NonCommercial-ShareAlike"),
+    ("CC-BY", "Attribution"),
+    ("CC-BY-SA", "Attribution-ShareAlike"),
+    ("CC-BY-NC", "Attribution-NonCommercial"),
+    ("CC-BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+]
+_BSD_OPENING = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met"
+)
+#: The conditions of the BSD licenses; the first two make the 2-clause license.
+_BSD_CONDITIONS = [
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer.",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials provided with the distribution.",
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission.",
+]
+#: Identifiers that source files state in a tag.
+_TAGGED = [
+    "MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0", "BSL-1.0", "CC0-1.0", "Unlicense",
+    *(name for name, _, _ in _GNU),
 ]
 #: Notices by SPDX identifier: short statements, standard headers and the opening words of the license texts.
 NOTICES = [
     *((name, form.format(kind, version)) for name, kind, version in _GNU for form in _GNU_FORMS),
     *(
-        (name, f"This work is licensed under a Creative Commons {kind} 4.0 International License.")
+        (f"{name}-{version}", f"This work is licensed under a Creative Commons {kind} {version} {region} License.")
         for name, kind in _CREATIVE_COMMONS
+        for version, region in (("4.0", "International"), ("3.0", "Unported"))
+    ),
+    *(
+        (f"{name}-{version}", f"Licensed under {name.replace('-', ' ', 1)} {version}.")
+        for name, _ in _CREATIVE_COMMONS
+        for version in ("4.0", "3.0")
     ),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT license."),
@@ -64,15 +90,9 @@ NOTICES = [
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance "
         "with the License.",
     ),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
-    (
-        "BSD-3-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met.",
-    ),
+    ("BSD-2-Clause", _BSD_OPENING),
+    ("BSD-3-Clause", " ".join([_BSD_OPENING, *_BSD_CONDITIONS])),
+    ("BSD-3-Clause", " ".join([_BSD_OPENING, *(f"{i}. {text}" for i, text in enumerate(_BSD_CONDITIONS, 1))])),
     (
         "ISC",
         "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
@@ -80,13 +100,25 @@ NOTICES = [
     ),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("CC0-1.0", "Licensed under CC0 1.0 Universal."),
+    (
+        "CC0-1.0",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
+        "this work.",
+    ),
+    *((name, f"SPDX-License-Identifier: {name}") for name in _TAGGED),
+    *((name, f"SPDX-License-Identifier: {name}-{suffix}") for name, _, _ in _GNU for suffix in ("only", "or-later")),
 ]
 LICENSE_WORDS = r"(?i)licen[cs]e|copyright|permission|redistribut|public domain|creative commons|\bcc.by"
 #: Words that tell one license from another; none of them may differ.
 TELLING = re.compile(
     r"\d|^(mit|apache|gnu|general|lesser|affero|cc|by|nc|sa|nd|mozilla|attribution|sharealike|noncommercial"
-    r"|noderivatives|commercial|deal|distribute|redistribution|unencumbered|not)$"
+    r"|noderivatives|commercial|deal|distribute|redistribution|endorse|unencumbered|waived|boost|not"
+    r"|spdx|identifier|a?l?gpl|bsd|isc|mpl|bsl|unlicense)$"
 )
+#: What takes a notice back when it stands right before it, with a few words between at most.
+DENIAL = re.compile(r"(?i)(?:\b(?:not(?!\s+only)|never|cannot)|n['\u2019]t)\s+(?:\w+\s+){0,3}$")
 MAX_DIFFERENT = 0.2
 _ASKED = re.compile(LICENSE_WORDS)
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
@@ -113,8 +145,11 @@ def _compressors() -> tuple[zstandard.ZstdCompressor, list[zstandard.ZstdCompres
     return zstandard.ZstdCompressor(level=19), [with_notice(asked) for asked in _WORDINGS]
 
 
-def _compared(asked: list[str], held: list[str]) -> tuple[int, int, str] | None:
-    """Where ``held`` has the notice ``asked``, from its first to behind its last word, and the differences."""
+def _compared(asked: list[str], held: list[str], place: int) -> tuple[int, int, str] | None:
+    """Where ``held`` has the notice ``asked`` around the word at ``place``, and the differences.
+
+    The place found is that of the notice's first word and the one behind its last.
+    """
     allowed = int(MAX_DIFFERENT * len(asked))
     # So many words in a row are the same at least, if no more than the allowed ones differ.
     least = -(-(len(asked) - allowed) // (allowed + 1))
@@ -126,6 +161,8 @@ def _compared(asked: list[str], held: list[str]) -> tuple[int, int, str] | None:
         if size < least:
             continue
         ranges += [(b + size, high), (low, b)]
+        if not b - a - allowed <= place < b - a + len(asked) + allowed:
+            continue
         start = max(0, b - a - allowed)
         near = held[start : b - a + len(asked) + allowed]
         missing, extra, different = [], [], 0
@@ -142,15 +179,16 @@ def _compared(asked: list[str], held: list[str]) -> tuple[int, int, str] | None:
             missing += asked[i:j]
             extra += near[k:m]
             different += max(j - i, m - k)
-        if different <= allowed and "license" not in missing and not any(TELLING.search(w) for w in missing + extra):
-            differences = " ".join([*(f"-{w}" for w in missing), *(f"+{w}" for w in extra)])
-            return start + same[0][3], start + same[-1][4], differences
+        first, behind = start + same[0][3], start + same[-1][4]
+        told = "license" in missing or any(TELLING.search(w) for w in missing + extra)
+        if different <= allowed and first <= place < behind and not told:
+            return first, behind, " ".join([*(f"-{w}" for w in missing), *(f"+{w}" for w in extra)])
     return None
 
 
 @functools.lru_cache(maxsize=10_000)
-def match_block(block: str) -> tuple[str, int, str, int, int] | None:
-    """The license that a block of words grants, the bytes its notice saves, the differences, and its place.
+def match_block(block: str, place: int) -> tuple[str, int, str, int, int] | None:
+    """The license granted around the word at ``place``, the bytes its notice saves, the differences, and its place.
 
     Differences are the notice's missing words (``-``) and words in their place (``+``); text
     before and after the notice doesn't count. The place is that of its first word and the one
@@ -166,7 +204,7 @@ def match_block(block: str) -> tuple[str, int, str, int, int] | None:
     plain = len(alone.compress(data))
     saved = {i: plain - len(with_notice[i].compress(data)) for i in possible}
     for i in sorted(possible, key=lambda i: (-saved[i], i)):
-        if saved[i] > 0 and (found := _compared(_WORDINGS[i], held)):
+        if found := _compared(_WORDINGS[i], held, place):
             return NOTICES[i][0], saved[i], found[2], found[0], found[1]
     return None
 
@@ -174,30 +212,25 @@ def match_block(block: str) -> tuple[str, int, str, int, int] | None:
 def notices_in(text: str) -> Iterator[tuple[str, int, int, int, str]]:
     """License, start, end, bytes saved and differences of each notice in a text.
 
-    Notices may run over several lines, with comment signs between them. A block holds the words
-    around license words as far as a notice can reach; what stands before and after a notice
-    is searched for more.
+    Notices may run over several lines, with comment signs between them. Each license word is
+    judged in a block of the words around it, as far as a notice can reach; words of the notice
+    before belong to that one alone. A denied notice ("not licensed under ...") is none.
     """
     places = [m.span() for m in _WORD.finditer(text)]
     starts = [a for a, _ in places]
-    blocks: list[list[int]] = []
+    free = 0
     for asked in _ASKED.finditer(text):
-        at = bisect.bisect_right(starts, asked.start())
-        low, high = max(0, at - _REACH), min(len(places), at + _REACH)
-        if blocks and low <= blocks[-1][1]:
-            blocks[-1][1] = high
-        else:
-            blocks.append([low, high])
-    while blocks:
-        low, high = blocks.pop(0)
-        if low == high:
+        at = bisect.bisect_right(starts, asked.start()) - 1
+        if at < free:
             continue
-        found = match_block(" ".join(_wording(text[starts[low] : places[high - 1][1]])))
+        low, high = max(free, at - _REACH), min(len(places), at + _REACH)
+        held = _wording(text[starts[low] : places[high - 1][1]])
+        found = match_block(" ".join(held), at - low)
         if found:
             name, saved, differences, first, behind = found
-            end = places[low + behind - 1][1]
-            yield name, starts[low + first], end + (text[end : end + 1] in set(".;!?")), saved, differences
-            blocks[:0] = [[low, low + first], [low + behind, high]]
+            start, end, free = starts[low + first], places[low + behind - 1][1], low + behind
+            if not DENIAL.search(text, max(0, start - 80), start):
+                yield name, start, end + (text[end : end + 1] in set(".;!?")), saved, differences
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:

@@ -70,7 +70,7 @@ def _ips(text: str) -> Iterator[Span]:
         i = 0
         while i + 3 < len(parts):
             if all(parts[i : i + 4]):
-                if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts[i : i + 4]):
+                if all(len(p) <= 3 and int(p or 0) <= 255 for p in (q.lstrip("0") for q in parts[i : i + 4])):
                     yield "ip", begins[i], begins[i + 4] - 1
                 i += 4
             else:

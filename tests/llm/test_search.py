@@ -66,7 +66,16 @@ def test_notices_wrapped_over_lines_are_found():
         "BSD-3-Clause": """
 # Redistribution and use in source and binary forms, with or without
 # modification, are permitted provided that the following conditions are
-# met:""",
+# met:
+#
+# 1. Redistributions of source code must retain the above copyright notice,
+#    this list of conditions and the following disclaimer.
+# 2. Redistributions in binary form must reproduce the above copyright notice,
+#    this list of conditions and the following disclaimer in the documentation
+#    and/or other materials provided with the distribution.
+# 3. Neither the name of the copyright holder nor the names of its
+#    contributors may be used to endorse or promote products derived from
+#    this software without specific prior written permission.""",
         "ISC": """
 // Permission to use, copy, modify, and/or distribute this software for any
 // purpose with or without fee is hereby granted, provided that the above""",
@@ -118,3 +127,33 @@ def test_standard_headers_are_told_apart():
     ]
     assert [[found[0] for found in licenses.notices_in(text)] for _, text in headers] == [[name] for name, _ in headers]
     assert all(re.search(licenses.LICENSE_WORDS, notice) for _, notice in licenses.NOTICES)
+
+
+def test_every_notice_is_found_at_every_place():
+    """All notices in one text, in two orders, with few or many words between them that hold license words."""
+    for between in (". ", ". He lost his driving license. ", ". " + "A word of the story. " * 30):
+        for notices in (licenses.NOTICES, licenses.NOTICES[::-1]):
+            text, planted = "The copyright is old" + between, []
+            for name, notice in notices:
+                planted.append((name, len(text)))
+                text += notice.rstrip(".") + between
+            assert [found[:2] for found in licenses.notices_in(text)] == planted
+
+
+def test_fifty_equal_notices_are_fifty_results():
+    mit = next(notice for name, notice in licenses.NOTICES if name == "MIT" and "Permission" in notice)
+    text = (mit + " And so on." * 13 + "\n") * 50
+    assert [found[1] for found in licenses.notices_in(text)] == [i * len(text) // 50 for i in range(50)]
+
+
+def test_two_clauses_and_denials():
+    opening, conditions = licenses._BSD_OPENING, licenses._BSD_CONDITIONS
+    told = {
+        f"{opening}:\n1. {conditions[0]}\n2. {conditions[1]}\nTHIS SOFTWARE IS PROVIDED AS IS": ["BSD-2-Clause"],
+        f"{opening}:\n* {conditions[0]}\n* {conditions[1]}\n* {conditions[2]}": ["BSD-3-Clause"],
+        "This program is not licensed under the MIT license.": [],
+        "It isn't yet licensed under the MIT license.": [],
+        "It is not. Licensed under the MIT license.": ["MIT"],
+        "// SPDX-License-Identifier: GPL-3.0-or-later": ["GPL-3.0"],
+    }
+    assert {text: [found[0] for found in licenses.notices_in(text)] for text in told} == told
