@@ -1,13 +1,25 @@
-"""Joins of text tables with short lists of ids."""
+"""Joins of text tables with short lists of ids, and tables stored between the steps of an operator."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.sources.storage import fresh_folder
+
 BROADCAST_IDS = 2_000_000
 
 
+def stored(table: DataFrame) -> DataFrame:
+    """The table, written once under the shared folder and read back; this cuts its lineage as a checkpoint does.
+
+    Compressed columns take far less room than a checkpoint's rows, and later steps read only those they need.
+    """
+    path = fresh_folder(table.sparkSession, "steps")
+    table.write.option("compression", "zstd").parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def short(table: DataFrame) -> DataFrame:
     """A stored table, marked to be sent to the other side of a join if its row count allows that."""
     return F.broadcast(table) if table.count() <= BROADCAST_IDS else table

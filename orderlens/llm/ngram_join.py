@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.joins import only_ids, short, without_ids
+from orderlens.llm.joins import only_ids, short, stored, without_ids
 from orderlens.llm.text_batches import text_slices, words
 from orderlens.operators.graph import min_label_components
 from orderlens.sources.storage import ensure_checkpoint_dir
@@ -245,13 +245,13 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     unshared = F.expr("aggregate(zip_with(x, y, (i, j) -> abs(int(i) - int(j))), 0, (s, i) -> s + i)")
     total = F.expr("aggregate(x, 0, (s, i) -> s + i) + aggregate(y, 0, (s, i) -> s + i)")
     near = with_sets(pairs, F.col("cells")).where((100 + percent) * unshared <= (100 - percent) * total)
-    near = near.select("a", "b").checkpoint()
+    near = stored(near.select("a", "b"))
     # Shared elements have equal beginnings; those of one set that begin alike count once, so they are added.
     shared = F.size(F.array_intersect("x", "y"))
     alike = F.size("x") - F.size(F.array_distinct("x"))
     beginnings = F.transform("hashes", lambda h: F.shiftright(h, 48).cast("short"))
-    near = with_sets(near, beginnings).where(reaches(shared + alike)).select("a", "b").checkpoint()
-    return with_sets(near, F.col("hashes")).where(reaches(shared)).select("a", "b").checkpoint()
+    near = stored(with_sets(near, beginnings).where(reaches(shared + alike)).select("a", "b"))
+    return stored(with_sets(near, F.col("hashes")).where(reaches(shared)).select("a", "b"))
 
 
 def _rare_element_pairs(sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
@@ -276,7 +276,7 @@ def _rare_element_pairs(sets: DataFrame, labels: DataFrame, percent: int) -> Dat
     heads = heads.join(sizes.join(labels, "set_id"), "set_id")
     # Elements that no other set holds come first in the order.
     heads = heads.withColumn("place", F.expr("place + size - n_shared")).drop("n_shared")
-    heads = heads.where(f"place <= {100 - percent} * size div 100 + 1").checkpoint()
+    heads = stored(heads.where(f"place <= {100 - percent} * size div 100 + 1"))
     smaller = heads.where(f"place <= {100 - percent} * size div {100 + percent} + 1")
     pairs = smaller.alias("s").join(heads.alias("l"), "hash").where(
         f"""s.label <> l.label AND struct(s.size, s.set_id) < struct(l.size, l.set_id)
@@ -297,8 +297,8 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     """
     ensure_checkpoint_dir(docs.sparkSession)
     keys = JoinKeys(percent)
-    named = _named_sets(docs, n, with_hashes=False).checkpoint()
-    lists = _shared_lists(_keyed(docs, n, keys)).checkpoint()
+    named = stored(_named_sets(docs, n, with_hashes=False))
+    lists = stored(_shared_lists(_keyed(docs, n, keys)))
 
     # The most typical set of each list: the one with the most company in all its lists.
     sizes = lists.groupBy("list").agg(F.count(F.lit(1)).alias("size"))
@@ -311,8 +311,8 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     involved = lists.select("set_id").distinct()
     holders = named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(involved, "set_id")
     texts = only_ids(docs.select("doc_id", "text"), "doc_id", holders.select("doc_id"))
-    sets = _named_sets(texts, n, with_hashes=True).select("set_id", "hashes", "cells").checkpoint()
-    first_pairs = first_pairs.checkpoint()
+    sets = stored(_named_sets(texts, n, with_hashes=True).select("set_id", "hashes", "cells"))
+    first_pairs = stored(first_pairs)
     links = _linked(first_pairs, sets, percent)
     nodes = involved.select(F.col("set_id").alias("id"), F.col("set_id").alias("label"))
     labels = min_label_components(nodes, links.toDF("src", "dst"))
@@ -323,7 +323,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     apart = grouped.groupBy("list").agg(*ends).where("low <> high AND size > 2")
     rest = only_ids(grouped.select("list", "set_id", "label"), "list", apart.select("list")).select("set_id", "label").distinct()
     unsettled = only_ids(sets.select("set_id", "hashes"), "set_id", rest.select("set_id"))
-    more = _linked(_rare_element_pairs(unsettled, rest, percent).checkpoint(), sets, percent)
+    more = _linked(stored(_rare_element_pairs(unsettled, rest, percent)), sets, percent)
     labels = min_label_components(labels, links.union(more).toDF("src", "dst"))
 
     members = named.join(labels.toDF("set_id", "label"), "set_id", "left")
