@@ -368,6 +368,12 @@ def training_examples(spark: SparkSession, folder: str) -> DataFrame:
     return data.examples.drop("split")
 
 
+def training_examples_keep_unmatched(spark: SparkSession, folder: str) -> DataFrame:
+    """Examples that also cover members without a tier or gender and items without a brand."""
+    data = recommender.recommender_data(load(spark, folder)[1], keep_unmatched=True)
+    return data.examples.drop("split")
+
+
 def rating_split(spark: SparkSession, folder: str) -> DataFrame:
     return recommender.recommender_data(load(spark, folder)[1]).rated.select("user_id", "menu_id", "split")
 

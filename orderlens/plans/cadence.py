@@ -38,13 +38,14 @@ def item_sale_gaps(t: Normalized) -> DataFrame:
     )
 
 
-def user_cadence(t: Normalized) -> DataFrame:
+def user_cadence(t: Normalized, keep_unmatched: bool = False) -> DataFrame:
     """Mean time between a member's bills, filled from the tier and gender cohort mean.
 
-    Members without a listed tier or a gender form no cohort and are left out. The cohort
-    mean is the floor of the plain mean of members' own means, NULL when none has one.
+    Members without a listed tier or a gender form no cohort. They are left out, or with
+    ``keep_unmatched`` have their own mean only and enter no cohort's. The cohort mean is the floor of the plain mean of members' own means, NULL when none has one.
     """
-    members = t.users.filter(F.col("user_tier_level").isNotNull() & F.col("user_gender").isNotNull())
+    has_cohort = F.col("user_tier_level").isNotNull() & F.col("user_gender").isNotNull()
+    members = t.users if keep_unmatched else t.users.filter(has_cohort)
     stats = span_stats(member_bills(t), "user_id", "trx_utc").select(
         "user_id", F.col("n_events").alias("n_bills"), "own_interval_us"
     )
@@ -77,14 +78,15 @@ def cohort_cadence_means(cadence: DataFrame) -> DataFrame:
     )
 
 
-def item_activity(t: Normalized) -> DataFrame:
+def item_activity(t: Normalized, keep_unmatched: bool = False) -> DataFrame:
     """Per catalogue item with a brand: time since last sold and mean time between sales.
 
-    Items sold on one bill take the floor of the plain mean of their brand's own means.
+    Items sold on one bill take the floor of the plain mean of their brand's own means. With
+    ``keep_unmatched``, items without a brand stay and have their own mean only.
     """
     stats = span_stats(item_bills(t), "menu_id", "trx_utc")
     own = (
-        t.items.filter(F.col("brand").isNotNull())
+        (t.items if keep_unmatched else t.items.filter(F.col("brand").isNotNull()))
         .select("menu_id", "brand")
         .join(stats, "menu_id")
         .select(

@@ -49,10 +49,16 @@ class RecommenderData:
         return encoding.training_examples(self.rated, self.item_features).withColumn("split", split)
 
 
-def recommender_data(t: Normalized | StoredTables) -> RecommenderData:
-    cad = cadence.user_cadence(t)
-    users = encoding.user_features(cad, t.users)
-    items, vocab = encoding.item_features(cadence.item_activity(t), t.items)
+def recommender_data(t: Normalized | StoredTables, keep_unmatched: bool = False) -> RecommenderData:
+    """Features and rated pairs of one input.
+
+    ``keep_unmatched`` also covers members without a tier (code -1) or gender and items without a brand
+    (zeros in the brand's block), whose intervals are their own or NULL.
+    """
+    cad = cadence.user_cadence(t, keep_unmatched)
+    members = t.users.withColumn("tier_rank", F.coalesce("tier_rank", F.lit(-1))) if keep_unmatched else t.users
+    users = encoding.user_features(cad, members)
+    items, vocab = encoding.item_features(cadence.item_activity(t, keep_unmatched), t.items)
     signed = ratings.signed_ratings(ratings.pair_quantity_recency(t), cad)
     rated = encoding.rated_pairs(signed, users, items)
     split = encoding.split_of(F.col("user_id"), F.col("menu_id"))

@@ -6,6 +6,8 @@ import json
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +52,15 @@ def fresh_folder(spark: SparkSession, *parts: str) -> str:
     return job_folder(spark, *parts, uuid.uuid4().hex)
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, *parts: str) -> Iterator[str]:
+    """A new folder that is removed once the block has ended well; after a fault it stays for recovery."""
+    path = fresh_folder(spark, *parts)
+    yield path
+    made_here = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    made_here.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made_here, True)
+
+
 def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A stored Parquet table, or an empty one when nothing has been written yet.
 
