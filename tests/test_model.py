@@ -27,6 +27,25 @@ def test_gradients_match_finite_differences():
         assert (up - down) / 2e-6 == pytest.approx(g[k][idx], abs=1e-7)
 
 
+def test_a_pass_runs_each_tower_once_per_member_and_item(monkeypatch):
+    rng = np.random.default_rng(6)
+    params, members, items = towers.init_params(4, 6, (8, 5, 3), seed=1), rng.normal(size=(5, 4)), rng.normal(size=(3, 6))
+    owner, places, y = np.repeat(np.arange(5), 20), rng.integers(0, 3, 100), rng.normal(size=100) * 3
+    _, plain = towers.loss_and_grads(params, members[owner], items[places], y, 3)
+    shared = towers._member_grads(params, members, items, owner, places, y, 3, 1.0)
+    assert all(np.allclose(plain[k], shared[k]) for k in params)
+
+    seen, tower = {"u": 0, "i": 0}, towers.tower
+
+    def counted(p, side, x, n_layers):
+        seen[side] += len(x)
+        return tower(p, side, x, n_layers)
+
+    monkeypatch.setattr(towers, "tower", counted)
+    towers.local_epoch(params, members[owner], items, places, y, 3, 1e-3, 2, 7)
+    assert seen == {"u": 5, "i": 6}
+
+
 def test_forward_pass_by_hand():
     p = {
         "uW0": np.array([[1.0, -1.0]]), "ub0": np.zeros(2), "uW1": np.array([[2.0], [1.0]]), "ub1": np.array([0.5]),
