@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.functions.hashing import content_digest
 from orderlens.functions.time import midnight_after, parse_instant
 from orderlens.operators.dedup import first_per_key
 from orderlens.plans.normalize import Normalized
@@ -53,8 +54,12 @@ def value_frequencies(raw: DataFrame) -> DataFrame:
 
 
 def _copy_groups(raw: DataFrame) -> DataFrame:
-    """Raw lines grouped by content (every column but position and arrival), NULLs equal."""
-    return raw.groupBy(*CONTENT_COLUMNS)
+    """Raw lines grouped by content (every column but position and arrival), NULLs equal.
+
+    The key is a digest of the content: nearly every line is a group of its own, so whole lines as keys
+    would all be held in memory and shuffled.
+    """
+    return raw.withColumn("_content", content_digest(CONTENT_COLUMNS)).groupBy("_content")
 
 
 def duplicate_rate(raw: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from orderlens.plans import cadence, ingest, ratings, segments
+from orderlens.plans import cadence, ingest, profiling, ratings, segments
 from orderlens.plans.recommend import parse_request_n
 from orderlens.sources.order_lines import MissingColumnsError, ORDER_LINES_SCHEMA, conform
 from tests import fixtures as fx
@@ -46,6 +46,24 @@ def test_rejected_reasons_in_id_order(odd):
     assert ingest.accepted_lines(odd).count() + len(got) == odd.count()
 
 
+def test_copies_are_told_apart_by_a_digest_of_their_content(spark):
+    when = "2023-03-01 08:00:00+08:00"
+    rows = [
+        line(1, 10, "a", 1, when, brand="AB", category="C"),
+        line(2, 10, "a", 1, when, brand="A", category="BC"),
+        line(3, 10, "a", 1, when, brand=None, category="-"),
+        line(4, 10, "a", 1, when, brand="-", category=None),
+        line(5, 10, "a", 1, when, brand=None, category="-"),
+    ]
+    lines = spark.createDataFrame(rows, ORDER_LINES_SCHEMA)
+    assert [r.row_orders for r in profiling.duplicate_line_groups(lines).collect()] == [[3, 5]]
+    rate = profiling.duplicate_rate(lines)
+    assert [tuple(r) for r in rate.collect()] == [(5, 1, 20.0)]
+    plan = rate._jdf.queryExecution().executedPlan().toString()
+    shuffled = [step for step in plan.splitlines() if "hashpartitioning" in step]
+    assert shuffled and not any("menu_name" in step for step in shuffled)
+
+
 def test_instants_offsets_and_hours(spark, odd):
     t = fx.normalized(spark, odd)
     s = {r.sales_id: r for r in t.sales.collect()}
