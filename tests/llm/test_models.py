@@ -47,6 +47,19 @@ def test_toxicity_counts_words_of_all_labelled_documents(spark, make_docs, monke
     assert 120 < counted[0] < 180
 
 
+def test_toxicity_uses_every_bigram_however_few_the_tasks_hold(spark, make_docs, monkeypatch):
+    rng = np.random.default_rng(1)
+    texts = [" ".join(rng.choice(list("abcdefghijkl")[i % 2 * 3 :], 40)) for i in range(300)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, toxic int")
+    scores = []
+    for held in (toxicity.HELD_BIGRAMS, 20, 0):
+        monkeypatch.setattr(toxicity, "HELD_BIGRAMS", held)
+        rows = toxicity.score_toxicity(make_docs([*texts, None, ""]), labels).orderBy("doc_id").collect()
+        scores.append([r.score for r in rows])
+    assert len(scores[0]) == 302 and len(set(scores[0])) > 200
+    assert np.allclose(scores[0], scores[1], atol=1e-9) and np.allclose(scores[0], scores[2], atol=1e-9)
+
+
 def test_additive_model_learns_an_interaction():
     x = np.random.default_rng(0).uniform(-1, 1, (4000, 3))
     y = (x[:, 0] * x[:, 1] > 0).astype(float)
