@@ -91,14 +91,17 @@ def item_similarity_by_buyers(t: Normalized, top: int = 10) -> DataFrame:
 
 
 def repeat_purchase_rate(t: Normalized) -> DataFrame:
-    """Per catalogue item: buyers, buyers on two or more bills, and their share."""
+    """Per catalogue item: buyers, buyers on two or more bills, and their share.
+
+    A buyer has two bills if the smallest and the largest bill number differ, so no set of bills is held.
+    """
     per_buyer = (
         t.lines.join(t.items.select("menu_id"), "menu_id", "left_semi")
         .groupBy("menu_id", "user_id")
-        .agg(F.countDistinct("sales_id").alias("_bills"))
+        .agg((F.min("sales_id") < F.max("sales_id")).alias("_again"))
     )
     return per_buyer.groupBy("menu_id").agg(
-        F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("_bills") >= 2).alias("repeat_buyers")
+        F.count(F.lit(1)).alias("buyers"), F.count_if("_again").alias("repeat_buyers")
     ).withColumn("repeat_rate", F.col("repeat_buyers") / F.col("buyers"))
 
 

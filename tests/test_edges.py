@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from orderlens.plans import cadence, ingest, profiling, ratings, segments
+from orderlens.plans import cadence, ingest, items, profiling, ratings, segments
 from orderlens.plans.recommend import parse_request_n
 from orderlens.sources.order_lines import MissingColumnsError, ORDER_LINES_SCHEMA, conform
 from tests import fixtures as fx
@@ -120,3 +120,9 @@ def test_stream_session_keeps_settings_and_leaves_the_caller_alone(spark):
     assert session.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert session.sparkContext is spark.sparkContext
+
+
+def test_repeat_buyers_are_found_without_sets_of_bills(spark):
+    rates = items.repeat_purchase_rate(fx.normalized(spark))
+    assert "distinct" not in rates._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.menu_id: (r.buyers, r.repeat_buyers) for r in rates.collect()} == {1: (5, 1), 2: (1, 0), 3: (1, 0)}
