@@ -122,6 +122,16 @@ def test_stream_session_keeps_settings_and_leaves_the_caller_alone(spark):
     assert session.sparkContext is spark.sparkContext
 
 
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_lines_are_shuffled_by_bill_and_by_member_only(spark):
+    pairs = ratings.pair_quantity_recency(fx.normalized(spark))
+    assert shuffles(pairs) == 3  # lines and instants by bill, then lines by member
+    assert shuffles(pairs.groupBy("user_id").count()) == 3
+
+
 def test_repeat_buyers_are_found_without_sets_of_bills(spark):
     rates = items.repeat_purchase_rate(fx.normalized(spark))
     assert "distinct" not in rates._jdf.queryExecution().optimizedPlan().toString()
