@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from orderlens.sources.storage import ensure_checkpoint_dir
 
 SLACK = 1e-7
+MAX_ROUNDS = 1000
+AT_REST = 1e-8  # distance that a center still moves in a round
 
 
 def _distances(features: Column, centers: list[list[float]]) -> Column:
@@ -31,8 +33,8 @@ def kmeans_fixed_point(
 ) -> DataFrame:
     """Cluster ``points`` (``id``, ``features`` array<double> of length ``dims``) into ``k`` groups.
 
-    MLlib's k-means|| chooses the start; Lloyd rounds then continue in DataFrame operations
-    until every point is nearest to the mean of its own cluster, up to a relative ``SLACK``:
+    MLlib's k-means|| chooses the start and runs Lloyd rounds until the centers rest, as a round costs it
+    little. DataFrame operations then check the result, and go on with rounds if need be, until every point is nearest to the mean of its own cluster, up to a relative ``SLACK``:
     points that lie between two centers can otherwise go back and forth for very many rounds. An emptied cluster restarts at the point farthest from its center.
 
     An assignment is a pure function of the stored points and the current centers, so it is
@@ -44,7 +46,7 @@ def kmeans_fixed_point(
     pts = points.select("id", "features").checkpoint(eager=True)
     n_distinct = pts.select("features").distinct().limit(k).count()
     k_eff = min(k, max(n_distinct, 1))
-    model = KMeans(k=k_eff, seed=seed, maxIter=50, featuresCol="_v").fit(
+    model = KMeans(k=k_eff, seed=seed, maxIter=MAX_ROUNDS, tol=AT_REST, featuresCol="_v").fit(
         pts.withColumn("_v", array_to_vector("features"))
     )
     centers = [list(map(float, c)) for c in model.clusterCenters()]

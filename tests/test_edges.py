@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from orderlens.operators import clustering
 from orderlens.plans import cadence, encoding, ingest, items, profiling, ratings, segments
 from orderlens.plans.recommend import parse_request_n
 from orderlens.sources.order_lines import MissingColumnsError, ORDER_LINES_SCHEMA, conform
@@ -150,6 +151,16 @@ def test_no_line_or_pair_is_dealt_out_by_item(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_centers_rest_before_they_are_checked(spark, monkeypatch):
+    rounds = []
+    refill = clustering._refill_empty
+    monkeypatch.setattr(clustering, "_refill_empty", lambda *args: rounds.append(1) or refill(*args))
+    spread = spark.range(20_000).select("id", F.array(*[F.rand(i) for i in range(8)]).alias("features"))
+    clusters = clustering.kmeans_fixed_point(spread, 6, 8)
+    assert len(rounds) <= 3
+    assert clusters.select("cluster").distinct().count() == 6
+
+
 def test_repeat_buyers_are_found_without_sets_of_bills(spark):
     rates = items.repeat_purchase_rate(fx.normalized(spark))
     assert "distinct" not in rates._jdf.queryExecution().optimizedPlan().toString()
